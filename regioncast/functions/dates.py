@@ -28,7 +28,7 @@ def parse_iso_date(text: Column | str) -> Column:
     ``yesterday`` give null.
     """
     c = col_of(text)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def as_date(value: Column | str) -> Column:
