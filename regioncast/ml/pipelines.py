@@ -85,11 +85,15 @@ def training_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
+class EmptySeriesError(ValueError):
+    """The series to fit has no training days."""
+
+
 def fit(labelled: DataFrame, algorithm: str, **params) -> PipelineModel:
     """Fit ``algorithm`` on the rows of ``labelled`` (date, label, split) marked ``train``."""
     train = training_rows(labelled)
     if train.isEmpty():
-        raise ValueError("the series has no training days; nothing to fit")
+        raise EmptySeriesError("the series has no training days; nothing to fit")
     return build_pipeline(algorithm, **params).fit(train)
 
 
