@@ -91,3 +91,28 @@ def read_committed(spark: SparkSession, root: str, version: int | None = None) -
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(f"{root}/version={version}")
+
+
+def merge_version(updates: DataFrame, root: str, keys: list[str], version: int) -> None:
+    """Write version ``version`` of the keyed table at ``root``: the newest committed version
+    before it with the rows of ``updates`` replacing those with the same keys.
+
+    Running it again for the same version with the same updates writes the same table, so a
+    micro-batch that is replayed after a failure leaves no trace of the first attempt.
+    """
+    spark = updates.sparkSession
+    commits = _committed_versions(spark, root)
+    previous = None
+    if commits is not None:
+        previous = commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
+    merged = updates
+    if previous is not None:
+        old = read_committed(spark, root, previous)
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(f"{root}/version={version}")
+    (
+        spark.range(1)
+        .select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
+        .write.mode("append")
+        .parquet(f"{root}/_commits")
+    )
