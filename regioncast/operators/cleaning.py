@@ -16,8 +16,19 @@ from regioncast.functions.dates import to_date_value
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop every row with a null (or NaN) in any column of ``subset`` (default: all columns)."""
-    return df.na.drop(how="any", subset=list(subset) if subset is not None else None)
+    """Drop every row with a null (or NaN) in any column of ``subset`` (default: all columns).
+
+    Written as one ``IS NOT NULL`` predicate per column rather than ``na.drop``, so each
+    predicate reaches the Parquet scan as a pushed filter.
+    """
+    columns = list(subset) if subset is not None else df.columns
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+        if types.get(c) in ("float", "double"):
+            cond = cond & ~F.isnan(F.col(c))
+    return df.where(cond)
 
 
 def filter_date_range(

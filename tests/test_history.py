@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,8 +72,11 @@ def test_rollup_levels_add_up(spark, sf_odd):
 
 
 def test_history_report_is_one_scan(spark, sf_small):
-    plan = H.national_history_report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Scan parquet") == 1
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        H.national_history_report(spark, sf_small).explain("formatted")
+    scans = [line for line in out.getvalue().splitlines() if re.match(r"^\(\d+\) Scan parquet", line)]
+    assert len(scans) == 1
 
 
 def test_shares_add_to_one(spark, sf_odd):
