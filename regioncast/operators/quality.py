@@ -119,3 +119,32 @@ def day_gaps(obs: DataFrame) -> DataFrame:
     )
     span = F.datediff("last_date", "first_date").cast("long") + 1
     return agg.withColumn("missing_days", span - F.col("observed_days"))
+
+
+def increments_in_range(obs: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """(state, new_cases, new_deaths): per state, the daily increments of its counties summed over
+    reported days in ``[start, end]`` -- the number of new cases and deaths in the range, which a
+    plain sum of running totals is not."""
+    rows = daily_new(obs)
+    if start is not None:
+        rows = rows.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("date") <= F.lit(end))
+    return rows.groupBy("state").agg(
+        F.sum("new_cases").cast("long").alias("new_cases"), F.sum("new_deaths").cast("long").alias("new_deaths")
+    )
+
+
+def national_new_with_average(obs: DataFrame, days: int = 7) -> DataFrame:
+    """(date, new_cases, new_deaths, avg_new_cases, avg_new_deaths): the country's daily
+    increments and their trailing ``days``-day calendar average (missing days count as absent,
+    the average divides by the days present in the window).  The window runs over one row per
+    day, so it stays small at any data volume."""
+    daily = daily_new(obs).groupBy("date").agg(
+        F.sum("new_cases").cast("long").alias("new_cases"), F.sum("new_deaths").cast("long").alias("new_deaths")
+    )
+    w = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "date", "new_cases", "new_deaths",
+        F.avg("new_cases").over(w).alias("avg_new_cases"), F.avg("new_deaths").over(w).alias("avg_new_deaths"),
+    )

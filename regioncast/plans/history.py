@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from regioncast.operators import aggregates as agg
 from regioncast.operators import reports
-from regioncast.operators.cleaning import cleaned, drop_incomplete, filter_date_range, filter_region
+from regioncast.functions.dates import to_date_value
+from regioncast.operators.cleaning import cleaned, drop_incomplete, filter_date_range
+from regioncast.sources.sql import parameterized_sql, register_view
 from regioncast.sources.tables import observations, read_table
 
 DEFAULT_START = "2021-01-01"
@@ -141,6 +143,25 @@ FROM observations WHERE {_RANGE} GROUP BY date ORDER BY date
 """
 
 
+# The daily-totals report as SQL over a registered view, with the range bound as parameters.
+DAILY_TOTALS_VIEW_SQL = """
+SELECT date, CAST(SUM(cases) AS BIGINT) AS cases, CAST(SUM(deaths) AS BIGINT) AS deaths
+FROM {view} WHERE date BETWEEN :start AND :end GROUP BY date ORDER BY date
+"""
+
+
+def national_daily_sql(
+    spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, view: str = "observations_clean"
+) -> DataFrame:
+    """Country totals per day through SQL: the cleaned table is exposed as the view ``view``
+    and queried with the range bound as typed parameters (never spliced into the text)."""
+    register_view(drop_incomplete(observations(spark, data_dir)), view)
+    return parameterized_sql(
+        spark, DAILY_TOTALS_VIEW_SQL.format(view=view),
+        start=to_date_value(start), end=to_date_value(end),
+    )
+
+
 def state_daily_range(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:

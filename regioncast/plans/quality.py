@@ -115,3 +115,33 @@ SELECT state, county, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(DIS
        CAST(MAX(date) - MIN(date) + 1 - COUNT(DISTINCT date) AS BIGINT) AS missing_days
 FROM observations WHERE state IS NOT NULL AND county IS NOT NULL GROUP BY state, county
 """
+
+
+DEFAULT_START = "2021-01-01"
+DEFAULT_END = "2021-12-31"
+
+
+def state_new_cases_range(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """New cases and deaths per state over a date range, from the counties' daily increments."""
+    return Qy.increments_in_range(observations(spark, data_dir), to_date_value(start), to_date_value(end))
+
+
+STATE_NEW_CASES_RANGE_SQL = f"""
+SELECT state, CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
+FROM ({DAILY_NEW_FROM_CUMULATIVE_SQL}) WHERE date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'
+GROUP BY state
+"""
+
+
+def national_new_cases_average(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """The country's new cases and deaths per day with their trailing 7-day average."""
+    return Qy.national_new_with_average(observations(spark, data_dir), days).orderBy("date")
+
+
+NATIONAL_NEW_CASES_AVERAGE_SQL = f"""
+WITH d AS (SELECT date, CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
+           FROM ({DAILY_NEW_FROM_CUMULATIVE_SQL}) GROUP BY date)
+SELECT date, new_cases, new_deaths,
+       AVG(new_cases) OVER w AS avg_new_cases, AVG(new_deaths) OVER w AS avg_new_deaths
+FROM d WINDOW w AS (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -22,6 +22,7 @@ CASES = [
     (H.date_range_rows, H.FILTER_DATE_RANGE_SQL),
     (H.region_rows, H.FILTER_REGION_SQL),
     (H.national_daily_range, H.NATIONAL_DAILY_RANGE_SQL),
+    (H.national_daily_sql, H.NATIONAL_DAILY_RANGE_SQL),
     (H.state_daily_range, H.STATE_DAILY_RANGE_SQL),
     (H.state_totals_range, H.STATE_TOTALS_RANGE_SQL),
     (H.state_cases_range, H.STATE_CASES_RANGE_SQL),
