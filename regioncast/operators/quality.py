@@ -93,11 +93,14 @@ def quality_report(obs: DataFrame) -> DataFrame:
         F.sum(n - 1).cast("long").alias("repeat_rows"),
         rows_where(late).alias("late_rows"),
     )
+    # Two or more distinct (cases, deaths) pairs, nulls as values, exactly when the least and
+    # greatest pair differ: min/max aggregate map-side, unlike a distinct count.
+    pair = F.struct("cases", "deaths")
     conflicts = (
-        copies.where(F.col("county").isNotNull())
+        obs.where(F.col("county").isNotNull())
         .groupBy("state", "date", "county")
-        .agg(F.countDistinct(F.struct("cases", "deaths")).alias("pairs"))
-        .where(F.col("pairs") >= 2)
+        .agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"))
+        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
         .groupBy("state")
         .agg(F.count("*").cast("long").alias("conflict_keys"))
         .withColumnRenamed("state", "_state")
