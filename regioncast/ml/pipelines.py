@@ -97,13 +97,20 @@ def fit(labelled: DataFrame, algorithm: str, **params) -> PipelineModel:
     return build_pipeline(algorithm, **params).fit(train)
 
 
-def fit_many(jobs: Iterable[tuple], fit_one: Callable, parallelism: int = 8) -> list:
+MAX_CONCURRENT_FITS = 32
+
+
+def fit_many(jobs: Iterable[tuple], fit_one: Callable, parallelism: int | None = None) -> list:
     """Run several independent fits concurrently, as MLlib's own model selection does.
 
     Fitting a model on a series of a few hundred days is bound by job scheduling, not by data,
-    so fitting several at once from driver threads keeps the executors busy.
+    so fitting several at once from driver threads keeps the executors busy.  By default two fits
+    run per task slot (one scheduling while the other computes), up to ``MAX_CONCURRENT_FITS``.
     """
     jobs = list(jobs)
+    if parallelism is None:
+        slots = SparkSession.getActiveSession().sparkContext.defaultParallelism if jobs else 1
+        parallelism = max(1, min(MAX_CONCURRENT_FITS, 2 * slots))
     if parallelism <= 1 or len(jobs) <= 1:
         return [fit_one(*j) for j in jobs]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
