@@ -1,9 +1,10 @@
 """Chart-ready report tables: line, bar, map and pie data, and combined history reports.
 
 Windows in this module only ever run over already-aggregated rows (one row per region or per
-county), never over raw observations.  Totals over such rows use a scalar subquery, which Spark
-evaluates once as its own small job and inlines as a literal, so no row is funnelled through a
-single-partition window however many counties a region has.
+county), never over raw observations.  Totals over those rows (a share's denominator, a colour
+scale's maximum) are unpartitioned windows over the aggregated rows: the groups are counted in
+regions or counties, not in observations, and the aggregate is computed once (a scalar subquery
+would scan and aggregate the observations a second time).
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def ranked(totals: DataFrame, key: str, measure: str = "cases") -> DataFrame:
 
 def share_of_total(totals: DataFrame, key: str, measure: str = "cases") -> DataFrame:
     """(region, value, share): each row's part of the sum of ``measure``; null when it is 0."""
-    total = totals.select(F.sum(measure).cast("double")).scalar()
+    total = F.sum(F.col(measure)).over(Window.partitionBy()).cast("double")
     value = F.col(measure).cast("long")
     share = F.when(total != 0, value.cast("double") / total)
     return totals.select(F.col(key).alias("region"), value.alias("value"), share.alias("share"))
@@ -60,7 +61,7 @@ def map_values(totals: DataFrame, areas: DataFrame, lo: float = 0.0, hi: float |
     long = kept.unpivot(["area"], list(MEASURES), "measure", "value").select(
         "area", "measure", F.col("value").cast("long").alias("value")
     )
-    top = F.lit(hi).cast("double") if hi is not None else long.select(F.max("value").cast("double")).scalar()
+    top = F.lit(hi).cast("double") if hi is not None else F.max("value").over(Window.partitionBy()).cast("double")
     low = F.lit(float(lo))
     scaled = (F.col("value").cast("double") - low) / (top - low)
     intensity = F.when(top != low, F.greatest(F.lit(0.0), F.least(F.lit(1.0), scaled)))

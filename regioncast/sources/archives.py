@@ -11,12 +11,15 @@ dates and counts happens afterwards in Spark expressions (see ``regioncast.opera
 
 from __future__ import annotations
 
+import sys
+
 import csv
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,3 +103,8 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """Members, data lines and unreadable archives of every archive, as ``UNPACKED_SCHEMA`` rows."""
     return archives.select("path", "modified_at", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+
+
+# The functions above run inside Python workers.  Serialising this module's functions by value
+# lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
