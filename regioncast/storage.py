@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint directory."""
+    """The shared folder for written tables: the checkpoint directory the session names.
+
+    ``spark.checkpoint.dir`` is used as configured (``SparkContext.setCheckpointDir`` adds a
+    per-application sub-folder, which would hide tables such as a model store from the next
+    session).  A ``local[...]`` session without any checkpoint directory gets a fresh temporary
+    folder; a cluster session without one is an error.
+    """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs need a shared folder for their tables"
-            )
-        configured = tempfile.mkdtemp(prefix="regioncast-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+    folder = tempfile.mkdtemp(prefix="regioncast-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
