@@ -44,13 +44,17 @@ def read_observations_csv(spark: SparkSession, path: str, time_zone: str | None
     return spark.read.schema(OBSERVATIONS_SCHEMA).options(**csv_options(time_zone)).csv(path)
 
 
-def read_observations_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_observations_inferred(spark: SparkSession, path: str, time_zone: str | None = None) -> DataFrame:
     """Observations from CSV with types inferred from the text and no null drop.
 
     Inference costs an extra pass over the files, and a code column of digits loses its leading
-    zeros (it infers as a number); prefer :func:`read_observations_csv`.
+    zeros (it infers as a number); prefer :func:`read_observations_csv`.  Timestamps are read in
+    ``time_zone`` (default: the session's).
     """
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    reader = spark.read.option("header", "true").option("inferSchema", "true")
+    if time_zone:
+        reader = reader.option("timeZone", time_zone)
+    return reader.csv(path)
 
 
 def load_observations_csv(
