@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regioncast.functions.dates import calendar_feature_columns, to_date_value
 from regioncast.operators.aggregates import daily_totals
+from regioncast.operators.quality import daily_new
 from regioncast.settings import MEASURES
 
 
@@ -31,6 +32,16 @@ def region_series(obs: DataFrame, state: str | None, measure: str) -> DataFrame:
     return select_measure(daily_totals(obs, state=state), measure)
 
 
+def increment_series(obs: DataFrame, state: str | None, measure: str) -> DataFrame:
+    """(date, label): new cases or deaths per reported day of one region (``None`` for the
+    country), summed from its counties' daily increments (latest report per county and day)."""
+    check_measure(measure)
+    rows = daily_new(obs)
+    if state is not None:
+        rows = rows.where(F.col("state") == F.lit(state))
+    return rows.groupBy("date").agg(F.sum(f"new_{measure}").cast("long").alias("label"))
+
+
 def history_bounds(obs: DataFrame) -> tuple[dt.date, dt.date]:
     """Least and greatest date of the table (all rows, before cleaning).  One tiny aggregate."""
     row = obs.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from regioncast.functions.dates import calendar_feature_columns
 from regioncast.ml import pipelines as P
 from regioncast.ml import store as S
-from regioncast.ml.series import history_bounds, region_series, scoring_calendar as calendar
+from regioncast.ml.series import history_bounds, increment_series, region_series, scoring_calendar as calendar
 from regioncast.ml.split import train_test_split as add_split
 from regioncast.operators.aggregates import daily_totals
 from regioncast.settings import FEATURES
@@ -55,10 +55,13 @@ def prepare_series(
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     run_dir: str | None = None,
+    increments: bool = False,
 ) -> PreparedSeries:
-    """Build, split and write the labelled series of one region and measure."""
+    """Build, split and write the labelled series of one region and measure (its daily sums of
+    running totals, or with ``increments`` its new counts per day)."""
     run_dir = run_dir or new_run_dir(spark, job)
-    series = add_split(region_series(obs, region, measure), fraction, seed)
+    build = increment_series if increments else region_series
+    series = add_split(build(obs, region, measure), fraction, seed)
     series.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/series")
     labelled = spark.read.parquet(f"{run_dir}/series")
     if labelled.isEmpty():
@@ -286,3 +289,19 @@ def model_roundtrip(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def linear_forecast_increments(
+    spark: SparkSession, data_dir: str, region: str | None = None, measure: str = "cases",
+    horizon: int = DEFAULT_HORIZON,
+) -> DataFrame:
+    """(date, actual, prediction): the linear forecast of new cases (or deaths) per day.
+
+    The series is the region's daily increments (each county's running total minus its previous
+    report), which is what a chart of "new cases" means; the running totals themselves grow
+    without bound and a calendar regression on them mostly fits the trend of the sum.
+    """
+    prepared = prepare_series(spark, observations(spark, data_dir), "linear_forecast_increments",
+                              region, measure, increments=True)
+    model = P.fit(prepared.labelled, "linear")
+    return beside_actuals(P.score(model, forecast_dates(spark, prepared, horizon)), prepared.labelled)

@@ -168,3 +168,17 @@ def test_sql_statements(spark, sf_odd):
     assert_same_rows(FC.select_measure(spark, sf_odd).collect(), duck_rows(sf_odd, FC.SELECT_MEASURE_SQL))
     assert_same_rows(FC.calendar_features(spark, sf_odd).collect(), duck_rows(sf_odd, FC.CALENDAR_FEATURES_SQL))
     assert_same_rows(FC.scoring_calendar(spark, sf_odd).collect(), duck_rows(sf_odd, FC.SCORING_CALENDAR_SQL))
+
+
+def test_increment_forecast_is_exact_least_squares(spark, sf_odd):
+    out = FC.linear_forecast_increments(spark, sf_odd, region="Merdra", horizon=5).toPandas()
+    seen = out.dropna(subset=["actual"])
+    assert len(out) > len(seen) > 30
+    obs = spark.read.parquet(f"{sf_odd}/observations.parquet")
+    prepared = FC.prepare_series(spark, obs, "test", "Merdra", "cases", run_dir=tempfile.mkdtemp(), increments=True)
+    pdf = prepared.labelled.toPandas().sort_values("date")
+    pdf["prediction"] = 0.0
+    exact = _exact_predictions(pdf)
+    got = out.set_index("date").loc[pdf.date, "prediction"].to_numpy()
+    scale = max(1.0, float(np.abs(pdf.label).max()))
+    assert np.max(np.abs(got - exact)) / scale < 1e-8
