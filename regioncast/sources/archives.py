@@ -43,16 +43,19 @@ def read_archive_files(spark: SparkSession, path_glob: str) -> DataFrame:
 def _member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
     """(line number, text) of every line after the header, without line end or byte-order mark.
 
-    Lines end at LF, CRLF or CR; empty lines are skipped but still counted.
+    Lines end at LF or CRLF (a lone CR stays part of its line); empty lines are skipped but
+    still counted.  The member is read as a byte stream, one line at a time.
     """
     with zf.open(info) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-        for number, line in enumerate(text, start=1):
-            line = line.rstrip("\r\n")
+        for number, line in enumerate(raw, start=1):
+            if line.endswith(b"\n"):
+                line = line[:-1]
+            if line.endswith(b"\r"):
+                line = line[:-1]
             if number == 1:
                 continue
             if line:
-                yield number, line
+                yield number, line.decode("utf-8", errors="replace")
 
 
 def _unpack_one(path: str, modified_at, content: bytes) -> Iterator[tuple]:
