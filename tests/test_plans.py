@@ -43,3 +43,33 @@ def test_alias_dictionary_is_broadcast(spark, sf_small):
 def test_dedupe_aggregates_map_side(spark, sf_small):
     plan = _plan(QP.dedupe_observations(spark, sf_small))
     assert "partial_max" in plan
+
+
+def test_exploded_request_days_are_never_broadcast(spark):
+    import datetime as dt
+
+    from regioncast.operators import range_sums as RS
+    from regioncast.operators.joins import join_small
+
+    first, last = dt.date(2020, 1, 1), dt.date(2022, 12, 31)
+    requests = spark.createDataFrame(
+        [(i, "Aland", first, last) for i in range(200)], "request_id long, state string, start_date date, end_date date")
+    daily = spark.createDataFrame([("Aland", first, 1)], "state string, date date, cases long")
+    joined = join_small(RS.days_of_requests(requests, first, last, ["state"]), daily, ["state", "date"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        joined.explain()
+    lines = out.getvalue().splitlines()
+    broadcasts = 0
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            broadcasts += 1
+            depth = len(line) - len(line.lstrip(" :+-"))
+            subtree = []
+            for nxt in lines[i + 1:]:
+                if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                    break
+                subtree.append(nxt)
+            assert not any("Generate" in s for s in subtree), line
+    assert broadcasts == 1
+    assert joined.count() == 200
