@@ -182,3 +182,15 @@ def test_increment_forecast_is_exact_least_squares(spark, sf_odd):
     got = out.set_index("date").loc[pdf.date, "prediction"].to_numpy()
     scale = max(1.0, float(np.abs(pdf.label).max()))
     assert np.max(np.abs(got - exact)) / scale < 1e-8
+
+
+def test_a_corrupt_stored_model_is_an_error_not_a_miss(spark):
+    import os
+
+    root = tempfile.mkdtemp()
+    broken = os.path.join(root, "metadata")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000"), "w") as fh:
+        fh.write("not a model description\n")  # deliberately corrupted for the test
+    with pytest.raises(Exception):
+        S.load_model(root)
