@@ -15,11 +15,9 @@ tables; the tests compare the two.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regioncast.operators import aggregates as agg
 from regioncast.operators import reports

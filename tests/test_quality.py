@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from regioncast.operators import quality as Qy
 from regioncast.plans import quality as QP
