@@ -113,6 +113,22 @@ def find_secrets(docs: DataFrame, ratio: list[float]) -> DataFrame:
     return found.withColumn("secrets", F.concat("secrets", unknown).cast(SPAN))
 
 
+def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
+    """``text`` with every span of ``secrets`` replaced by ``mask``; overlapping spans are one."""
+    order = F.array_sort(F.transform(secrets, lambda s: F.struct(s["start"], s["end"])))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def add(state: Column, s: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+        return F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"),
+            F.when((s["start"] < state["at"]), state["text"]).otherwise(F.concat(state["text"], between, F.lit(mask))).alias("text"),
+        )
+
+    rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.aggregate(order, start, add, rest)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each row of ``documents``: counts by kind, their positions, and a digest of the rules' spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

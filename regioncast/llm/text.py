@@ -15,8 +15,10 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: White space, punctuation and other ASCII signs: what is left are words of letters and digits.
+SIGNS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -55,9 +57,11 @@ class _Powers:
 _powers = _Powers()
 
 
-def _block_words(data: np.ndarray, cuts: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(
+    data: np.ndarray, cuts: np.ndarray, fold: bool, gaps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start offsets of the words of ``data``; no word crosses an offset in ``cuts``."""
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     before = np.empty_like(inside)
     before[0] = False
     before[1:] = inside[:-1]
@@ -75,15 +79,15 @@ def _block_words(data: np.ndarray, cuts: np.ndarray, fold: bool) -> tuple[np.nda
     return mix((sums[ends] - sums[starts]) * down[starts]), starts
 
 
-def _blocks(data: np.ndarray) -> Iterator[np.ndarray]:
-    """``data`` in blocks of about ``SLICE_BYTES``, cut at white space only."""
+def _blocks(data: np.ndarray, gaps: np.ndarray) -> Iterator[np.ndarray]:
+    """``data`` in blocks of about ``SLICE_BYTES``, cut at gaps only."""
     at = 0
     while len(data) - at > 2 * SLICE_BYTES:
         end = at + SLICE_BYTES
         while end < len(data):
-            gaps = np.flatnonzero(_SPACE[data[end : end + SLICE_BYTES]])
-            if len(gaps):
-                end += int(gaps[0])
+            cuts = np.flatnonzero(gaps[data[end : end + SLICE_BYTES]])
+            if len(cuts):
+                end += int(cuts[0])
                 break
             end = min(end + SLICE_BYTES, len(data))
         yield data[at:end]
@@ -92,18 +96,20 @@ def _blocks(data: np.ndarray) -> Iterator[np.ndarray]:
         yield data[at:]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, fold: bool, gaps: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of consecutive texts and, for each text, the offset of its first word.
 
     ``offsets`` are the texts' byte offsets in ``data``, with the end as last entry; ``fold`` takes
-    A-Z as a-z.
+    A-Z as a-z, and ``gaps`` marks the bytes between words.
     """
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     if len(offsets) == 2:
-        words = np.concatenate([_block_words(b, np.zeros(0, dtype=np.int64), fold)[0] for b in _blocks(data)])
+        words = np.concatenate([_block_words(b, np.zeros(0, dtype=np.int64), fold, gaps)[0] for b in _blocks(data, gaps)])
         return words, np.array([0, len(words)])
-    words, starts = _block_words(data, offsets, fold)
+    words, starts = _block_words(data, offsets, fold, gaps)
     return words, np.searchsorted(starts, offsets)
 
 
@@ -124,10 +130,12 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def text_words(column: pa.Array, fold: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_words(
+    column: pa.Array, fold: bool, gaps: np.ndarray = SPACE
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, rows, word hashes, word offsets) for each slice of a text column."""
     for row, rows, data, offsets in text_slices(column):
-        yield row, rows, *hash_words(data, offsets, fold)
+        yield row, rows, *hash_words(data, offsets, fold, gaps)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -139,3 +147,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(take):
         total += words[k : len(words) - take + 1 + k] * np.uint64(pow(_STEP, k + 1, 2**64))
     return mix(total + np.uint64(take))
+
+
+def word_spans(data: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
+    """Start and end of each word of one UTF-8 text, in code points."""
+    inside = np.concatenate(([False], ~gaps[data], [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    return points[edges]
