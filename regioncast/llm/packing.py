@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 ISLAND_PIECES = 4096
 POPULATION = 4
 GENERATIONS = 8
-#: Free tokens up to which a sequence belongs to the elite.
+#: Free tokens up to which a sequence belongs to the elite; every round allows eight times as many.
 ELITE_FREE = 2
 
 Packing = list[list[int]]
@@ -98,13 +98,13 @@ def evolve(lengths: list[int], seed: int) -> Packing:
     return max(population, key=lambda p: _fitness(p, lengths))
 
 
-def _pack_island(last: bool):
+def _pack_island(most_free: int):
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         lengths = table.column("length").to_pylist()
         sequence, offset = [-1] * len(lengths), [0] * len(lengths)
         for k, own in enumerate(evolve(lengths, len(lengths))):
-            if last or sum(lengths[i] for i in own) >= SEQUENCE_TOKENS - ELITE_FREE:
+            if sum(lengths[i] for i in own) >= SEQUENCE_TOKENS - most_free:
                 at = 0
                 for i in own:
                     sequence[i], offset[i] = (table.column("island")[0].as_py() << 20) + k, at
@@ -155,23 +155,22 @@ def pack_sequences(docs: DataFrame, tokenizer_dir: str, job: str = "packing") ->
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     packed, rest, round_ = full, pieces.where(F.col("length") < SEQUENCE_TOKENS), 0
-    before = None
     while True:
         count = rest.count()
-        # the last round also comes when hardly any sequence could be filled
-        last = count <= ISLAND_PIECES or (before is not None and count > 0.9 * before)
+        last = count <= ISLAND_PIECES
+        most_free = SEQUENCE_TOKENS if last else ELITE_FREE * 8**round_
         islands = -(-count // ISLAND_PIECES) or 1
         island = F.pmod(F.xxhash64(F.lit(round_), "doc_id", "piece"), F.lit(islands)) + (round_ << 36)
         placed = staging.table(
             rest.withColumn("island", island)
             .groupBy("island")
-            .applyInArrow(_pack_island(last), _PIECES + ", sequence_id long, offset long"),
+            .applyInArrow(_pack_island(most_free), _PIECES + ", sequence_id long, offset long"),
             f"round-{round_}",
         )
         packed = packed.union(placed.where("sequence_id >= 0"))
         if last:
             return packed
-        before, rest, round_ = count, placed.where("sequence_id < 0").drop("sequence_id", "offset"), round_ + 1
+        rest, round_ = placed.where("sequence_id < 0").drop("sequence_id", "offset"), round_ + 1
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ TRAINING_DOCUMENTS = 5_000
 MIN_MEAN_RATIO = 1.0
 
 _STATES = len(ALPHABET) + 1
+#: Weight, in transitions, of overall character counts in the model of ordinary words.
+_BACKOFF = 5
 
 
 def _base_spans(text: Column) -> Column:
@@ -76,14 +78,16 @@ def train_character_models(docs: DataFrame) -> list[float]:
     counts = [[0] * (_STATES * _STATES) for _ in range(2)]
     for row in steps.groupBy("random", "step").count().collect():  # at most 2 x 65 x 65 rows
         counts[row["random"]][row["step"]] = row["count"]
+    # characters that ordinary words hardly ever hold stay unlikely after any other character
+    overall = [1 + sum(counts[0][b::_STATES]) for b in range(_STATES)]
     ratio = []
     for a in range(_STATES):
         ordinary, random = (c[a * _STATES : (a + 1) * _STATES] for c in counts)
         # a random string takes any character next; what the sample's secrets prefer counts for half
-        seen, total = sum(random) + _STATES, sum(ordinary) + _STATES
+        seen, total = sum(random) + _STATES, sum(ordinary) + _BACKOFF
         for b in range(_STATES):
             likely = 0.5 / _STATES + 0.5 * (random[b] + 1) / seen
-            ratio.append(math.log(likely) - math.log((ordinary[b] + 1) / total))
+            ratio.append(math.log(likely) - math.log((ordinary[b] + _BACKOFF * overall[b] / sum(overall)) / total))
     return ratio
 
 
