@@ -43,7 +43,7 @@ def ingest(spark: SparkSession, archives: DataFrame, run_dir: str) -> dict[str,
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
     written = {name: spark.read.parquet(f"{run_dir}/{name}") for name in outputs}
-    for row in written["unreadable"].select("path", "member", "error").limit(100).collect():
+    for row in written["unreadable"].select("path", "member", "error").toLocalIterator():
         log.warning("cannot read delivery archive %s%s: %s", row.path,
                     f" (member {row.member})" if row.member else "", row.error)
     return written

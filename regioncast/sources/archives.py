@@ -16,6 +16,7 @@ import sys
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,6 +59,21 @@ def _member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple[
                 yield number, line.decode("utf-8", errors="replace")
 
 
+def _parse(line: str) -> list[str]:
+    """The fields of one CSV line.  A lone CR is text, which the parser would take for a line end."""
+    if "\r" not in line:
+        return next(csv.reader([line]))
+    stand_in = next(chr(c) for c in range(0xE000, 0xF8FF) if chr(c) not in line)
+    return [f.replace(stand_in, "\r") for f in next(csv.reader([line.replace("\r", stand_in)]))]
+
+
+def _check(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+    """Read a member to its end, so that a damaged one fails before any of its lines are used."""
+    with zf.open(info) as raw:
+        while raw.read(1 << 20):
+            pass
+
+
 def _unpack_one(path: str, modified_at, content: bytes) -> Iterator[tuple]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -74,10 +90,11 @@ def _unpack_one(path: str, modified_at, content: bytes) -> Iterator[tuple]:
             if not name.endswith(".csv"):
                 continue
             try:
+                _check(zf, info)
                 for number, line in _member_lines(zf, info):
-                    fields = next(csv.reader([line]))
+                    fields = _parse(line)
                     yield ("line", path, name, number, modified_at, line, fields, None)
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError) as exc:
                 yield ("unreadable", path, name, None, modified_at, None, None, f"{type(exc).__name__}: {exc}")
 
 
@@ -85,6 +102,7 @@ _COLUMNS = ["kind", "path", "member", "line_no", "modified_at", "line", "fields"
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)
     buffer: list[tuple] = []
     for batch in batches:
         for path, modified_at, content in zip(batch["path"], batch["modified_at"], batch["content"]):
@@ -104,8 +122,14 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Members, data lines and unreadable archives of every archive, as ``UNPACKED_SCHEMA`` rows."""
-    return archives.select("path", "modified_at", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    """Members, data lines and unreadable archives of every archive, as ``UNPACKED_SCHEMA`` rows.
+
+    Archives are spread over tasks first.  Times travel as microseconds, so that no time zone applies.
+    """
+    slots = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = archives.select("path", F.unix_micros("modified_at").alias("modified_at"), "content").repartition(slots, "path")
+    unpacked = spread.mapInPandas(_unpack_batches, UNPACKED_SCHEMA.replace("modified_at timestamp", "modified_at long"))
+    return unpacked.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
 # The functions above run inside Python workers.  Serialising this module's functions by value

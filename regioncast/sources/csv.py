@@ -28,6 +28,7 @@ def csv_options(time_zone: str | None = None) -> dict[str, str]:
         "dateFormat": "yyyy-MM-dd",
         "timestampFormat": TIMESTAMP_FORMAT,
         "mode": "PERMISSIVE",
+        "multiLine": "true",
     }
     if time_zone:
         opts["timeZone"] = time_zone
@@ -51,10 +52,7 @@ def read_observations_inferred(spark: SparkSession, path: str, time_zone: str |
     zeros (it infers as a number); prefer :func:`read_observations_csv`.  Timestamps are read in
     ``time_zone`` (default: the session's).
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "true")
-    if time_zone:
-        reader = reader.option("timeZone", time_zone)
-    return reader.csv(path)
+    return spark.read.option("inferSchema", "true").options(**csv_options(time_zone)).csv(path)
 
 
 def load_observations_csv(

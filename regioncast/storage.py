@@ -100,6 +100,30 @@ def read_committed(spark: SparkSession, root: str, version: int | None = None) -
     return spark.read.parquet(f"{root}/version={version}")
 
 
+def add_version(updates: DataFrame, root: str, keys: list[str], measures: list[str], version: int) -> None:
+    """Write version ``version`` of the table of sums at ``root``: the newest committed version
+    before it with the sums of ``updates`` added.
+
+    As in :func:`merge_version`, a replayed micro-batch writes the same table again.
+    """
+    spark = updates.sparkSession
+    commits = _committed_versions(spark, root)
+    previous = None
+    if commits is not None:
+        previous = commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
+    rows = updates.select(*keys, *measures)
+    if previous is not None:
+        rows = rows.unionByName(read_committed(spark, root, previous))
+    sums = rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    sums.write.mode("overwrite").parquet(f"{root}/version={version}")
+    (
+        spark.range(1)
+        .select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
+        .write.mode("append")
+        .parquet(f"{root}/_commits")
+    )
+
+
 def merge_version(updates: DataFrame, root: str, keys: list[str], version: int) -> None:
     """Write version ``version`` of the keyed table at ``root``: the newest committed version
     before it with the rows of ``updates`` replacing those with the same keys.

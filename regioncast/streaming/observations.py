@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from regioncast.functions.dates import utc_midnight
 from regioncast.operators.cleaning import drop_incomplete
 from regioncast.settings import MEASURES, OBSERVATIONS_SCHEMA
-from regioncast.storage import merge_version, read_committed
+from regioncast.storage import add_version, merge_version, read_committed
 from regioncast.streaming.sinks import write_batch
 
 LATE_CUTOFF_DAYS = 15
@@ -92,25 +92,19 @@ def state_daily_late_cutoff(
 ) -> DataFrame:
     """Per (state, date): sums of complete rows arriving before the day's cutoff.
 
-    The cutoff instant ``date + cutoff_days`` (midnight UTC) is the event time of each group, and
-    the watermark trails the newest cutoff seen by ``cutoff_days``; since rows arrive in order and
-    are never dated after their arrival, a group whose cutoff is older than the watermark can
-    receive no more counted rows, and Spark drops its state.  Complete rows arriving after the
-    cutoff are appended to ``too_late`` by a second, stateless query over the same files.
+    Whether a row counts depends on that row alone: it must arrive before ``date + cutoff_days``
+    (midnight UTC).  Each micro-batch adds its counted rows to the last version of the sums, so no
+    state is kept between batches, and a row with a wrong date in the future holds back no other.
+    Complete rows arriving after the cutoff are appended to ``too_late`` by a second query over the
+    same files.
     """
     rows = drop_incomplete(observation_stream(spark, source, max_files_per_trigger)).withColumn(
         "cutoff", utc_midnight("date", cutoff_days)
     )
     counted = rows.where(F.col("reported_at") < F.col("cutoff"))
-    totals = (
-        counted.withWatermark("cutoff", f"{cutoff_days} days")
-        .groupBy("state", "date", "cutoff")
-        .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES])
-        .drop("cutoff")
-    )
     main = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: merge_version(df, result_root, ["state", "date"], batch_id))
+        counted.select("state", "date", *MEASURES).writeStream
+        .foreachBatch(lambda df, batch_id: add_version(df, result_root, ["state", "date"], MEASURES, batch_id))
         .option("checkpointLocation", f"{checkpoint}/totals")
         .trigger(availableNow=True).start()
     )
