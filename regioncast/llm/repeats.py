@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regioncast.llm.staging import Staging, join_checked
+from regioncast.llm.staging import Staging
 from regioncast.llm.text import mix, shingles, text_slices, text_words
 from regioncast.sources.tables import read_table
 
@@ -190,7 +190,7 @@ def remove_repeats(docs: DataFrame, job: str = "repeats") -> DataFrame:
     """
     staging = Staging(docs.sparkSession, job)
     passages = staging.table(repeated_passages(docs), "passages")
-    joined = join_checked(docs.select("doc_id", "text"), passages, "doc_id", 200, "left")
+    joined = docs.select("doc_id", "text").join(passages.hint("shuffle_hash"), "doc_id", "left")
     return joined.mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
 
 
