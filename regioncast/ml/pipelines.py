@@ -32,7 +32,7 @@ from regioncast.settings import ALGORITHMS, FEATURES
 
 # Version of the feature, split and estimator definitions below.  Stored models are kept apart
 # per version, so a changed definition never reuses a model fitted under the old one.
-PIPELINE_VERSION = 1
+PIPELINE_VERSION = 2
 
 DEFAULT_TREES = 150
 DEFAULT_ROUNDS = 150

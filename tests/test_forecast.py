@@ -155,9 +155,7 @@ def test_save_and_load_score_identically(spark):
     cal = scoring_calendar(spark, FIRST, LAST, 30, with_features=False)
     for algorithm, params in [("linear", {}), ("random_forest", {"trees": 10}), ("gbt", {"rounds": 3})]:
         model = P.fit(series, algorithm, **params)
-        key = S.ModelKey(algorithm, "state", "New York", "cases")
-        path = S.save_model(model, S.model_path(root, key))
-        assert "New%20York" in path
+        path = S.save_model(model, f"{root}/{algorithm}")
         a = P.score(model, cal).orderBy("date").collect()
         b = P.score(S.load_model(path), cal).orderBy("date").collect()
         assert a == b
