@@ -1,10 +1,8 @@
 """Chart-ready report tables: line, bar, map and pie data, and combined history reports.
 
 Windows in this module only ever run over already-aggregated rows (one row per region or per
-county), never over raw observations.  Totals over those rows (a share's denominator, a colour
-scale's maximum) are unpartitioned windows over the aggregated rows: the groups are counted in
-regions or counties, not in observations, and the aggregate is computed once (a scalar subquery
-would scan and aggregate the observations a second time).
+county), never over raw observations.  Only rows of states, of which there are few, may meet in
+one unpartitioned window; counties are totalled and numbered in parallel.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regioncast.operators.cleaning import cleaned
@@ -29,20 +27,38 @@ def trend_series(series: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
 def ranked(totals: DataFrame, key: str, measure: str = "cases") -> DataFrame:
     """(position, region, cases, deaths): ascending by ``measure``, ties by name, no gaps.
 
-    ``totals`` holds one row per region, so the ordering window sees at most the number of
-    regions (or counties of one region) and never raw rows.
+    ``totals`` holds one row per state: the ordering window gathers them in one task.
     """
     w = Window.orderBy(F.col(measure).asc(), F.col(key).asc())
-    return totals.select(
-        F.row_number().over(w).cast("int").alias("position"),
-        F.col(key).alias("region"),
-        *[F.col(m) for m in MEASURES],
-    )
+    return _positions(totals, key, F.row_number().over(w))
+
+
+def ranked_in_parts(totals: DataFrame, key: str, staged: str, measure: str = "cases") -> DataFrame:
+    """As :func:`ranked`, for any number of rows.
+
+    The rows are split into ranges of the order and written to ``staged``, which fixes the ranges;
+    a row's position is its number within its range plus the sizes of the ranges before it.
+    """
+    parts = totals.repartitionByRange(measure, key).withColumn("_part", F.spark_partition_id())
+    parts.write.parquet(staged)
+    parts = totals.sparkSession.read.parquet(staged)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(measure, key)
+    return _positions(parts.join(sizes, "_part"), key, F.row_number().over(within) + F.col("_before"))
+
+
+def _positions(totals: DataFrame, key: str, position: Column) -> DataFrame:
+    return totals.select(position.cast("int").alias("position"), F.col(key).alias("region"), *MEASURES)
 
 
 def share_of_total(totals: DataFrame, key: str, measure: str = "cases") -> DataFrame:
-    """(region, value, share): each row's part of the sum of ``measure``; null when it is 0."""
-    total = F.sum(F.col(measure)).over(Window.partitionBy()).cast("double")
+    """(region, value, share): each row's part of the sum of ``measure``; null when it is 0.
+
+    The sum is a subquery over ``totals``, whose shuffled sums both sides use.
+    """
+    total = totals.agg(F.sum(measure).cast("double")).scalar()
     value = F.col(measure).cast("long")
     share = F.when(total != 0, value.cast("double") / total)
     return totals.select(F.col(key).alias("region"), value.alias("value"), share.alias("share"))

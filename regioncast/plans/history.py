@@ -25,6 +25,7 @@ from regioncast.functions.dates import to_date_value
 from regioncast.operators.cleaning import cleaned, drop_incomplete, filter_date_range
 from regioncast.sources.sql import parameterized_sql, register_view
 from regioncast.sources.tables import observations, read_table
+from regioncast.storage import new_run_dir
 
 DEFAULT_START = "2021-01-01"
 DEFAULT_END = "2021-12-31"
@@ -280,7 +281,8 @@ def county_comparison(
 ) -> DataFrame:
     """Bar-chart data: the counties of one state ranked by cases over the range."""
     totals = agg.grouped_sums(cleaned(observations(spark, data_dir), start, end, state), ["county"])
-    return reports.ranked(totals, "county").orderBy("position")
+    staged = f"{new_run_dir(spark, 'county_comparison')}/totals"
+    return reports.ranked_in_parts(totals, "county", staged).orderBy("position")
 
 
 COUNTY_COMPARISON_SQL = f"""

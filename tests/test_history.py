@@ -5,10 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from regioncast.operators import reports
 from regioncast.plans import history as H
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -83,3 +85,22 @@ def test_history_report_is_one_scan(spark, sf_small):
 def test_shares_add_to_one(spark, sf_odd):
     total = H.region_share(spark, sf_odd).agg(F.sum("share")).first()[0]
     assert abs(total - 1.0) < 1e-9
+
+
+def test_numbering_in_parts_equals_one_window(spark):
+    rows = spark.range(5000).selectExpr(
+        "concat('c', id) AS county", "CASE WHEN id % 3 = 0 THEN 0 ELSE id * 7919 % 1000 END AS cases", "id AS deaths")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = reports.ranked_in_parts(rows, "county", f"{tempfile.mkdtemp()}/totals")
+        assert out.select(F.col("position")).distinct().count() == 5000
+        assert sorted(out.collect()) == sorted(reports.ranked(rows, "county").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_share_aggregates_the_observations_once(spark, sf_odd):
+    out = H.county_share(spark, sf_odd)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "Window" not in plan
