@@ -151,3 +151,24 @@ def national_new_with_average(obs: DataFrame, days: int = 7) -> DataFrame:
         "date", "new_cases", "new_deaths",
         F.avg("new_cases").over(w).alias("avg_new_cases"), F.avg("new_deaths").over(w).alias("avg_new_deaths"),
     )
+
+
+def weekly_report(obs: DataFrame) -> DataFrame:
+    """(state, week_start, new_cases, new_deaths, previous_cases, change, top_county,
+    top_county_cases) per state and week from Monday to Sunday with reported days.
+
+    ``previous_cases`` is that of the calendar week directly before, null without rows there;
+    ``change`` is relative to it, null unless it is positive.  The top county is the one with the
+    most new cases, ties going to the first name.  The window runs over one row per week.
+    """
+    county_weeks = daily_new(obs).groupBy("state", F.trunc("date", "week").alias("week_start"), "county").agg(
+        F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths"))
+    weeks = county_weeks.groupBy("state", "week_start").agg(
+        F.sum("cases").cast("long").alias("new_cases"), F.sum("deaths").cast("long").alias("new_deaths"),
+        F.min(F.struct((-F.col("cases")).alias("fewest"), "county")).alias("top"))
+    by_week = Window.partitionBy("state").orderBy(F.unix_date("week_start"))
+    previous = F.sum("new_cases").over(by_week.rangeBetween(-7, -7))
+    return weeks.withColumn("previous_cases", previous).select(
+        "state", "week_start", "new_cases", "new_deaths", "previous_cases",
+        F.when(F.col("previous_cases") > 0, F.col("new_cases") / F.col("previous_cases") - 1).alias("change"),
+        F.col("top.county").alias("top_county"), (-F.col("top.fewest")).alias("top_county_cases"))

@@ -145,3 +145,23 @@ SELECT date, new_cases, new_deaths,
        AVG(new_cases) OVER w AS avg_new_cases, AVG(new_deaths) OVER w AS avg_new_deaths
 FROM d WINDOW w AS (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
+
+
+def weekly_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's new cases and deaths by week, the change from the week before, and the county
+    hit hardest."""
+    return Qy.weekly_report(observations(spark, data_dir))
+
+
+WEEKLY_SITUATION_REPORT_SQL = f"""
+WITH c AS (SELECT state, CAST(date_trunc('week', date) AS DATE) AS week_start, county,
+                  CAST(SUM(new_cases) AS BIGINT) AS cases, CAST(SUM(new_deaths) AS BIGINT) AS deaths
+           FROM ({DAILY_NEW_FROM_CUMULATIVE_SQL}) GROUP BY ALL),
+w AS (SELECT state, week_start, CAST(SUM(cases) AS BIGINT) AS new_cases, CAST(SUM(deaths) AS BIGINT) AS new_deaths
+      FROM c GROUP BY ALL),
+t AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY state, week_start ORDER BY cases DESC, county) AS k FROM c)
+SELECT w.state, w.week_start, w.new_cases, w.new_deaths, p.new_cases AS previous_cases,
+       CASE WHEN p.new_cases > 0 THEN w.new_cases / p.new_cases - 1 END AS change, t.county, t.cases
+FROM w JOIN t ON t.state = w.state AND t.week_start = w.week_start AND t.k = 1
+LEFT JOIN w p ON p.state = w.state AND p.week_start = w.week_start - 7
+"""

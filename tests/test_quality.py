@@ -12,7 +12,7 @@ from tests.conftest import assert_same_rows, duck_rows
 
 JOBS = ["dedupe_observations", "observations_as_of", "daily_new_from_cumulative",
         "latest_cumulative_by_state", "observation_quality_report", "county_day_gaps",
-        "state_new_cases_range", "national_new_cases_average"]
+        "state_new_cases_range", "national_new_cases_average", "weekly_situation_report"]
 
 
 @pytest.mark.parametrize("name", JOBS)
