@@ -124,8 +124,17 @@ def upsert(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
     lowest).  The winner per key is a ``max(struct)`` aggregate, so hot keys are reduced map-side.
     Running the merge again with the same deliveries gives the same table.
     """
-    best = latest_per_key(merge_candidates(observations, deliveries), MERGE_KEY, _WINNER_ORDER)
-    return best.select(
+    return merged_rows(newest_candidates(merge_candidates(observations, deliveries)))
+
+
+def newest_candidates(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of each key, with all it takes to stand against later ones."""
+    return latest_per_key(candidates, MERGE_KEY, _WINNER_ORDER)
+
+
+def merged_rows(winners: DataFrame) -> DataFrame:
+    """Winning candidates as rows of the merged table."""
+    return winners.select(
         *MERGE_KEY, "area_code", "cases", "deaths",
         F.when(F.col("from_delivery") == 1, "delivery").otherwise("observations").alias("source"),
         "updated_at",

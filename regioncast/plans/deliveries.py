@@ -12,17 +12,25 @@ ingest writes its outputs to a run folder under the session's shared folder:
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regioncast.operators import deliveries as D
 from regioncast.sources.archives import unpack_archives
-from regioncast.sources.tables import observations, read_table
-from regioncast.storage import commit_version, new_run_dir, read_committed
+from regioncast.sources.tables import observations, read_table, table_path
+from regioncast.storage import commit_parts, new_run_dir, read_parts, shared_dir
 
 log = logging.getLogger(__name__)
 
+#: The stored form of the merged table: each key's winning candidate, by month.
+MERGED_SCHEMA = (
+    "date date, state string, county string, updated_at timestamp, from_delivery int, path string, "
+    "area_code string, cases bigint, deaths bigint, month int"
+)
+
 
 def stage_archives(spark: SparkSession, archives: DataFrame, run_dir: str) -> DataFrame:
     """Unpack and check every archive once, writing the result to ``<run_dir>/staged``."""
@@ -76,21 +84,45 @@ def parse_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.delivery_dates(D.checked_lines(staged))
 
 
-def merge_deliveries(
-    spark: SparkSession, base: DataFrame, valid: DataFrame, table_root: str
-) -> DataFrame:
-    """Merge ``valid`` delivery rows into ``base`` and commit the result as a new version of the
-    table at ``table_root``; returns the committed version."""
-    merged = D.upsert(base, valid)
-    version = commit_version(merged, table_root)
-    return read_committed(spark, table_root, version)
+def merge_deliveries(obs: DataFrame, valid: DataFrame, table_root: str) -> DataFrame:
+    """Merge ``valid`` delivery rows into the observation table at ``table_root``; returns the table.
+
+    The first merge starts the table from ``obs``.  Later ones read and replace only the months
+    that the deliveries touch, all in one commit: a run that fails before it leaves the old table.
+    """
+    spark = obs.sparkSession
+    month = (F.year("date") * 100 + F.month("date")).alias("month")
+    table = read_parts(spark, table_root, "month", MERGED_SCHEMA)
+    if table is None:
+        candidates = D.merge_candidates(obs, valid)
+    else:
+        touched = [r.month for r in valid.select(month).distinct().collect()]
+        held = table.where(F.col("month").isin(touched)).drop("month")
+        candidates = held.unionByName(D.merge_candidates(obs.limit(0), valid))
+    winners = D.newest_candidates(candidates)
+    commit_parts(winners.select("*", month), table_root, "month")
+    return D.merged_rows(read_parts(spark, table_root, "month", MERGED_SCHEMA))
+
+
+def default_table_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the merged table of the observations in ``data_dir`` lives.
+
+    Its name follows from the observation files, so a new load of them starts a new table.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "observations"))
+    load = files.agg(F.min("path"), F.count("*"), F.sum("length"), F.max("modificationTime")).first()
+    return f"{shared_dir(spark)}/regioncast/merged/{hashlib.sha1(repr(load).encode()).hexdigest()[:16]}"
+
 
+def upsert_delivery(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The observation table with the valid delivery rows merged in; newest value per key wins.
 
-def upsert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation table with the valid delivery rows merged in; newest value per key wins."""
+    The merged table stays under ``table_root`` and takes the next deliveries; merging the same ones
+    again changes nothing.
+    """
     run_dir = new_run_dir(spark, "upsert_delivery")
     valid = ingest(spark, read_table(spark, data_dir, "archives"), run_dir)["valid"]
-    return merge_deliveries(spark, observations(spark, data_dir), valid, f"{run_dir}/observations")
+    return merge_deliveries(observations(spark, data_dir), valid, table_root or default_table_root(spark, data_dir))
 
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +133,7 @@ def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "archive_member_inventory", "delivery_revisions", "ingest", "ingest_archive_deliveries",
+    "archive_member_inventory", "default_table_root", "delivery_revisions", "ingest", "ingest_archive_deliveries",
     "merge_deliveries", "parse_delivery_dates", "quarantine_bad_rows",
     "stage_archives", "upsert_delivery",
 ]

@@ -13,6 +13,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -100,6 +101,34 @@ def read_committed(spark: SparkSession, root: str, version: int | None = None) -
     return spark.read.parquet(f"{root}/version={version}")
 
 
+def commit_parts(df: DataFrame, root: str, part: str) -> int:
+    """Replace those parts of the table at ``root`` that ``df`` has rows of, in one step.
+
+    A part holds the rows with one value of the column ``part`` (a whole number), of which there are
+    few.  As in :func:`commit_version`, the new parts count only once their commit record is written.
+    """
+    spark = df.sparkSession
+    previous = latest_version(spark, root)
+    version = 0 if previous is None else previous + 1
+    path = f"{root}/version={version}"
+    df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(path)
+    parts = spark.read.schema(df.schema).parquet(path).select(part).distinct()
+    parts.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    return version
+
+
+def read_parts(spark: SparkSession, root: str, part: str, schema: StructType | str) -> DataFrame | None:
+    """The table at ``root`` with the newest version of each part; None before the first commit."""
+    commits = _committed_versions(spark, root)
+    if commits is None:
+        return None
+    newest = commits.groupBy(part).agg(F.max("version").alias("version")).collect()
+    if not newest:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/version={r.version}/{part}={r[part]}" for r in newest]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("version")
+
+
 def add_version(updates: DataFrame, root: str, keys: list[str], measures: list[str], version: int) -> None:
     """Write version ``version`` of the table of sums at ``root``: the newest committed version
     before it with the sums of ``updates`` added.
