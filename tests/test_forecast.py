@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from regioncast.ml import pipelines as P
 from regioncast.ml import store as S
+from regioncast.ml.regions import least_squares
 from regioncast.ml.series import scoring_calendar, select_measure
 from regioncast.ml.split import train_test_split
 from regioncast.plans import forecast as FC
 from regioncast.functions.dates import calendar_feature_columns, parse_iso_date
+from regioncast.settings import FEATURES
 from tests.conftest import assert_same_rows, duck_rows
 
 FIRST, LAST = dt.date(2020, 1, 21), dt.date(2022, 5, 13)
@@ -104,6 +106,14 @@ def test_linear_equals_exact_least_squares(spark, sf_small):
     assert split.columns == ["date", "split"] and split.count() == len(pdf)
 
 
+def test_linear_coefficients_equal_exact_least_squares(spark, sf_small):
+    terms = {r.term: r.value for r in FC.linear_coefficients(spark, sf_small).collect()}
+    days = FC.linear_holdout_scores(spark, sf_small).where("split = 'train'").toPandas()
+    means, slopes, base = least_squares(days["date"], days["label"].to_numpy())
+    assert np.allclose([terms[f] for f in FEATURES], slopes, rtol=1e-6)
+    assert np.isclose(terms["intercept"], base - means @ slopes, rtol=1e-6)
+
+
 def test_linear_trend_is_recovered(spark):
     series = _daily(spark, lambda i: 100 + 3 * i)
     model = P.fit(series, "linear")
