@@ -49,7 +49,7 @@ def test_exploded_request_days_are_never_broadcast(spark):
     import datetime as dt
 
     from regioncast.operators import range_sums as RS
-    from regioncast.operators.joins import join_small
+    from regioncast.operators.joins import fits_broadcast, join_small
 
     first, last = dt.date(2020, 1, 1), dt.date(2022, 12, 31)
     requests = spark.createDataFrame(
@@ -73,3 +73,4 @@ def test_exploded_request_days_are_never_broadcast(spark):
             assert not any("Generate" in s for s in subtree), line
     assert broadcasts == 1
     assert joined.count() == 200
+    assert not fits_broadcast(daily, 10) and fits_broadcast(daily.limit(0), 0)
