@@ -10,6 +10,10 @@ the full depth of 13 words meet in one node, where the smallest document keeps t
 
 Copies that lie in one batch are settled before the shuffle: only the smallest document's windows are
 sent on, so a passage that very many documents share costs one row a batch.
+
+A common phrase in ever different surroundings gives its anchor more windows than one task can hold.
+Windows are therefore counted by anchor first, and those of large anchors are each filed under their own
+hash, which spreads them over the groups and still brings equal windows together.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ ANCHOR_WORDS = 5
 BATCH_BYTES = 8 << 20
 #: Bytes of a window's fingerprint; it only has to tell apart windows with the same anchor.
 PRINT_BYTES = 5
+#: Windows of one anchor, about as many as a batch has, from which they are spread over the groups.
+ANCHOR_WINDOWS = BATCH_BYTES // 6
 
 _SPAN = WINDOW_WORDS - ANCHOR_WORDS + 1
 _ROWS = "anchor long, doc_id long, first int, prints binary, n int"
@@ -58,11 +64,15 @@ def _later(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _batch_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Windows of some documents as rows: repeats settled here, and the others by anchor."""
-    windows, anchors, places, ids, firsts = (np.concatenate(p) for p in zip(*parts))
+def _batch_rows(parts: list[tuple[np.ndarray, ...]], large: np.ndarray) -> pa.RecordBatch:
+    """Windows of some documents as rows: repeats settled here, and the others by anchor.
+
+    ``large`` marks the anchors, by their remainder, whose windows are filed under their own hash.
+    """
+    windows, anchors, ids, firsts = (np.concatenate(p) for p in zip(*parts))
+    anchors = np.where(large[anchors % np.uint64(len(large))], windows, anchors)
     later = _later(windows, ids)
-    at = _runs(later, ids, places, firsts - np.arange(len(firsts)))
+    at = _runs(later, ids, np.where(later, np.uint64(0), anchors), firsts - np.arange(len(firsts)))
     starts = at[:-1]
     settled = later[starts]
     counts = np.diff(at)
@@ -84,9 +94,8 @@ def _batch_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     )
 
 
-def _file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts: list[tuple[np.ndarray, ...]] = []
-    held = 0
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each document with windows: their hashes, anchors, document id and first words."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for row, _, words, offsets in text_words(batch.column("text"), fold=False):
@@ -95,15 +104,45 @@ def _file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     continue
                 windows = shingles(words[a:b], WINDOW_WORDS)
                 prefixes = shingles(words[a:b], ANCHOR_WORDS)
-                first = np.arange(len(windows))
-                place = first + np.lib.stride_tricks.sliding_window_view(prefixes, _SPAN).argmin(axis=1)
-                parts.append((windows, prefixes[place], place, np.full(len(windows), ids[row + k]), first))
-                held += len(windows)
+                anchors = np.lib.stride_tricks.sliding_window_view(prefixes, _SPAN).min(axis=1)
+                yield windows, anchors, np.full(len(windows), ids[row + k]), np.arange(len(windows))
+
+
+def _file_windows(large: np.ndarray):
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, ...]] = []
+        held = 0
+        for part in _windows(batches):
+            parts.append(part)
+            held += len(part[0])
             if held * 6 >= BATCH_BYTES:
-                yield _batch_rows(parts)
+                yield _batch_rows(parts, large)
                 parts, held = [], 0
-    if parts:
-        yield _batch_rows(parts)
+        if parts:
+            yield _batch_rows(parts, large)
+
+    return file
+
+
+def _large_anchors(docs: DataFrame, groups: int) -> np.ndarray:
+    """Marks the remainders of anchors that have too many windows for one task.
+
+    Anchors with equal remainders are counted together: none is missed, and a small one that shares its
+    remainder with a large one is spread too, which changes no result.
+    """
+    remainders = 8 * groups
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(remainders, dtype=np.int64)
+        for _, anchors, _, _ in _windows(batches):
+            np.add.at(total, (anchors % np.uint64(remainders)).view(np.int64), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["remainder", "n"])
+
+    counts = docs.mapInArrow(count, "remainder long, n long").groupBy("remainder").agg(F.sum("n").alias("n"))
+    large = np.zeros(remainders, dtype=bool)
+    large[[r.remainder for r in counts.where(F.col("n") > ANCHOR_WINDOWS).collect()]] = True
+    return large
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +185,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // BATCH_BYTES))
+    # what fits one group needs no spreading
+    large = _large_anchors(docs, groups) if groups > 1 else np.zeros(1, dtype=bool)
     runs = (
-        docs.mapInArrow(_file_windows, _ROWS)
+        docs.mapInArrow(_file_windows(large), _ROWS)
         .repartition(groups, "anchor")
         .mapInArrow(_find_repeats, "doc_id long, first int, n int")
     )

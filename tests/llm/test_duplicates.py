@@ -12,6 +12,7 @@ import pytest
 from regioncast.llm import decontamination, ngram_join, repeats, vector_join
 from regioncast.llm.components import connected_components
 from regioncast.llm.staging import Staging
+from regioncast.llm.text import hash_words, shingles
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -127,6 +128,27 @@ def test_repeats_match_brute_force(odd_docs, odd_texts):
         assert got[doc_id][1:] == (len(own), len(covered))
 
 
+def test_windows_around_a_common_phrase_are_spread(spark, monkeypatch):
+    """Many documents hold one phrase in different surroundings, and the last repeats the first."""
+    rng = np.random.default_rng(2)
+    # of some made-up phrases the one with the smallest hash, which becomes the anchor of all windows around it
+    phrases = [f"as we have seen {i}" for i in range(5000)]
+    data = " ".join(phrases).encode()
+    hashes = shingles(hash_words(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]), fold=False)[0], 5)[::5]
+    phrase = phrases[hashes.argmin()]
+    texts = [" ".join([*map(str, rng.integers(0, 10**9, 8)), phrase, *map(str, rng.integers(0, 10**9, 8))]) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 4096)
+    monkeypatch.setattr(repeats, "ANCHOR_WINDOWS", 100)
+    held = []
+    for large in (np.zeros(1, dtype=bool), repeats._large_anchors(docs, 16)):
+        rows = docs.mapInArrow(repeats._file_windows(large), repeats._ROWS)
+        held.append(rows.where("length(prints) > 0").groupBy("anchor").agg({"n": "sum"}).toPandas()["sum(n)"].max())
+    assert held[0] > 3000 and held[1] <= 100
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect()}
+    assert removed == {i: 21 * (i == 400) for i in range(401)}
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
     assert repeats.remove_repeats(no_docs).count() == 0
