@@ -34,13 +34,11 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 #: Bytes of text whose windows are compared before the shuffle, and whose windows one group holds.
 BATCH_BYTES = 8 << 20
-#: Bytes of a window's fingerprint; it only has to tell apart windows with the same anchor.
-PRINT_BYTES = 5
 #: Windows of one anchor, about as many as a batch has, from which they are spread over the groups.
 ANCHOR_WINDOWS = BATCH_BYTES // 6
 
 _SPAN = WINDOW_WORDS - ANCHOR_WORDS + 1
-_ROWS = "anchor long, doc_id long, first int, prints binary, n int"
+_ROWS = "anchor int, doc_id long, first int, prints binary, n int"
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -76,12 +74,12 @@ def _batch_rows(parts: list[tuple[np.ndarray, ...]], large: np.ndarray) -> pa.Re
     starts = at[:-1]
     settled = later[starts]
     counts = np.diff(at)
-    open_windows = windows[~later]
-    prints = np.ascontiguousarray(open_windows.view(np.uint8).reshape(-1, 8)[:, :PRINT_BYTES])
-    sizes = np.where(settled, 0, counts) * PRINT_BYTES
+    prints = windows[~later]
+    sizes = np.where(settled, 0, counts) * prints.itemsize
     offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-    # settled rows need no group; their document's id spreads them
-    keys = np.where(settled, mix(ids[starts].view(np.uint64)), anchors[starts]).view(np.int64)
+    # settled rows need no group; their document's id spreads them.  Whole hashes tell the windows apart,
+    # so half of the anchor is enough to deal them out
+    keys = np.where(settled, mix(ids[starts].view(np.uint64)), anchors[starts]).astype(np.uint32).view(np.int32)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(keys),
@@ -152,16 +150,13 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         settled = pc.binary_length(batch.column("prints")).to_numpy() == 0
         yield batch.filter(pa.array(settled)).select(["doc_id", "first", "n"])
         batch = batch.filter(pa.array(~settled))
-        prints = np.frombuffer(b"".join(batch.column("prints").to_pylist()), dtype=np.uint8).reshape(-1, PRINT_BYTES)
-        asked.append((*(batch.column(c).to_numpy() for c in ("anchor", "doc_id", "first", "n")), prints))
+        prints = np.frombuffer(b"".join(batch.column("prints").to_pylist()), dtype=np.uint64)
+        asked.append((*(batch.column(c).to_numpy() for c in ("doc_id", "first", "n")), prints))
     if not asked:
         return
-    anchor, ids, first, n, prints = (np.concatenate(c) for c in zip(*asked))
-    wide = np.zeros((len(prints), 8), dtype=np.uint8)
-    wide[:, :PRINT_BYTES] = prints
-    keys = mix(np.repeat(anchor, n).view(np.uint64) + mix(wide.view(np.uint64)[:, 0]))
+    ids, first, n, prints = (np.concatenate(c) for c in zip(*asked))
     row = np.repeat(np.arange(len(n)), n)
-    later = _later(keys, ids[row])
+    later = _later(prints, ids[row])
     at = _runs(later, row)
     starts, counts = at[:-1], np.diff(at)
     within = starts - (np.cumsum(n) - n)[row[starts]]

@@ -149,6 +149,16 @@ def test_windows_around_a_common_phrase_are_spread(spark, monkeypatch):
     assert removed == {i: 21 * (i == 400) for i in range(401)}
 
 
+def test_windows_are_told_apart_by_their_whole_hash():
+    """Two windows under one anchor whose hashes differ in the highest bit only, and an equal one."""
+    def rows(doc_id, window):
+        part = (np.array([window], np.uint64), np.array([9], np.uint64), np.array([doc_id]), np.array([0]))
+        return repeats._batch_rows([part], np.zeros(1, dtype=bool))
+
+    found = repeats._find_repeats(iter([rows(1, 5), rows(2, 5 + 2**63), rows(3, 5)]))
+    assert [i for batch in found for i in batch.column("doc_id").to_pylist()] == [3]
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
     assert repeats.remove_repeats(no_docs).count() == 0
