@@ -118,9 +118,8 @@ def _counts_here(keys_a: np.ndarray, keys_b: np.ndarray, slot: np.ndarray, key:
     first = np.ones(len(slot), dtype=bool)
     never = np.iinfo(np.int64).max
     for t in range(TABLES):
-        at_a = np.where((keys_b[:, t] == keys_a[:, t, :1]).any(axis=1), keys_a[:, t, 0], never)
-        at_b = np.where((keys_a[:, t] == keys_b[:, t, :1]).any(axis=1), keys_b[:, t, 0], never)
-        met = np.minimum(at_a, at_b)
+        shared = (keys_a[:, t, :, None] == keys_b[:, t, None, :]).any(axis=2)
+        met = np.where(shared, keys_a[:, t], never).min(axis=1)
         first &= np.where(slot == t, met == key, (slot < t) | (met == never))
     return first
 

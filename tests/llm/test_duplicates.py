@@ -98,6 +98,14 @@ def test_vectors_match_brute_force(spark, monkeypatch, block):
     assert got == {i: (counts[i], root[i], root[i] == i) for i in root}
 
 
+def test_vectors_that_meet_under_probes_count_once():
+    """In the second table only, each one's own key is unknown to the other, and they share two probes."""
+    a, b = np.arange(vector_join.TABLES * 3).reshape(1, -1, 3), 100 + np.arange(vector_join.TABLES * 3).reshape(1, -1, 3)
+    a[0, 1], b[0, 1] = [50, 70, 60], [51, 60, 70]
+    places = [(1, 60), (1, 70)]
+    assert [bool(vector_join._counts_here(a, b, np.array([t]), np.array([k]))[0]) for t, k in places] == [True, False]
+
+
 def test_leaks_match_brute_force(spark, odd_docs, odd_texts):
     texts = dict(odd_texts)
     passage = words(texts[49])[80:110]
