@@ -4,7 +4,8 @@ A vector's hash is the corner of the cross-polytope (the unit vectors along the
 opposites) nearest to it after a random rotation.  Rotations are three rounds of random signs and a
 fast Hadamard transform.  A table's key joins the hashes of several rotations; a vector is filed under
 its own key and under the keys it would most nearly have had instead (multiprobe), so few tables are
-enough.  Every pair that meets under a key is compared by its exact cosine in double precision, and a
+enough.  Larger inputs take longer keys, and as many more tables as keep the chance of a close pair to
+meet.  Every pair that meets under a key is compared by its exact cosine in double precision, and a
 pair that meets in several tables counts in the first one only.
 
 Equal vectors collapse into one weighted member first.  A key with many members is split into blocks
@@ -26,6 +27,7 @@ from regioncast.llm.staging import Staging
 from regioncast.sources.tables import read_table
 
 MIN_COSINE = 0.9
+#: Tables with keys of two hashes; longer keys take more.
 TABLES = 8
 PROBES = 2
 #: Members of one key that meet in one task as one block.
@@ -56,14 +58,19 @@ def _corners(x: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order * 2 + (np.take_along_axis(x, order, 1) > 0), (best[:, :1] - best) ** 2
 
 
-def vector_keys(vectors: np.ndarray, hashes: int) -> np.ndarray:
+def _width(dim: int) -> int:
+    """The power of two to which vectors are padded."""
+    return 1 << max(1, (int(dim) - 1).bit_length())
+
+
+def vector_keys(vectors: np.ndarray, hashes: int, tables: int = TABLES) -> np.ndarray:
     """Keys of unit vectors as (vector, table, 1 + PROBES); the first is the vector's own."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    width = _width(vectors.shape[1])
     padded = np.zeros((len(vectors), width))
     padded[:, : vectors.shape[1]] = vectors
     random = np.random.default_rng(_SEED)
-    out = np.empty((len(vectors), TABLES, PROBES + 1), dtype=np.int64)
-    for table in range(TABLES):
+    out = np.empty((len(vectors), tables, PROBES + 1), dtype=np.int64)
+    for table in range(tables):
         keys = np.zeros((len(vectors), 1), dtype=np.int64)
         behind = np.zeros((len(vectors), 1))
         for _ in range(hashes):
@@ -76,13 +83,39 @@ def vector_keys(vectors: np.ndarray, hashes: int) -> np.ndarray:
     return out
 
 
-def _file(hashes: int):
-    """Rows (table and key, own or probe) for each vector, with the vector and all of its keys."""
+def _hashes(vectors: int) -> int:
+    """Hashes a key: one tells apart 2 x width groups, so as many as keep keys small at this number of vectors."""
+    return max(2, int(np.ceil(np.log2(max(2, vectors)) / 7)) - 1)
+
+
+def tables_needed(width: int, hashes: int) -> int:
+    """Tables in which a pair at the least cosine meets as likely as in ``TABLES`` with two hashes a key."""
+    if hashes == 2:
+        return TABLES
+    a, b = np.random.default_rng(_SEED).normal(size=(2, 500, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b *= np.sqrt(1 - MIN_COSINE**2) / np.linalg.norm(b, axis=1, keepdims=True)
+    b += MIN_COSINE * a
+    missed = []
+    for n in (2, 3):
+        met = (vector_keys(a, n)[..., None] == vector_keys(b, n)[:, :, None]).any(axis=(2, 3))
+        missed.append(np.log(max(1, (~met).sum()) / met.size))
+    # every further hash takes at most the factor that the third does
+    return int(np.ceil(TABLES * max(1.0, missed[0] / missed[1]) ** (hashes - 2)))
+
+
+def _file(hashes: int, tables: dict[int, int]):
+    """Rows (table and key, own or probe) for each vector, with the vector and all of its keys.
+
+    ``tables`` has the number of tables by padded width.
+    """
+    step = max(1, 2048 * TABLES // max(tables.values(), default=TABLES))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                part = batch.slice(start, 2048)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 column = part.column("embedding")
                 dims = np.diff(column.offsets.to_numpy())
                 flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -93,9 +126,10 @@ def _file(hashes: int):
                     # the largest component first becomes 1, so that squares neither overflow nor vanish
                     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
                     vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True))
-                    keys = vector_keys(vectors, hashes)
-                    per = TABLES * (PROBES + 1)
-                    table = np.repeat(np.arange(TABLES), PROBES + 1)
+                    own = tables[_width(dim)]
+                    keys = vector_keys(vectors, hashes, own)
+                    per = own * (PROBES + 1)
+                    table = np.repeat(np.arange(own), PROBES + 1)
                     repeated = np.repeat(np.arange(len(rows)), per)
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -117,7 +151,7 @@ def _counts_here(keys_a: np.ndarray, keys_b: np.ndarray, slot: np.ndarray, key:
     """Whether (slot, key) is the first table, and in it the smallest key, under which each pair meets."""
     first = np.ones(len(slot), dtype=bool)
     never = np.iinfo(np.int64).max
-    for t in range(TABLES):
+    for t in range(keys_a.shape[1]):
         shared = (keys_a[:, t, :, None] == keys_b[:, t, None, :]).any(axis=2)
         met = np.where(shared, keys_a[:, t], never).min(axis=1)
         first &= np.where(slot == t, met == key, (slot < t) | (met == never))
@@ -156,7 +190,7 @@ def _compare(table: pa.Table) -> pa.Table:
         part = part.sort_by([("slot", "ascending"), ("key", "ascending"), ("vec_id", "ascending")]).combine_chunks()
         slot, key, side, ids, copies = (part.column(c).to_numpy() for c in ("slot", "key", "side", "vec_id", "copies"))
         x = np.frombuffer(b"".join(part.column("vector").to_pylist()), dtype=np.float64).reshape(len(part), -1)
-        keys = np.frombuffer(b"".join(part.column("keys").to_pylist()), dtype=np.int64).reshape(len(part), TABLES, -1)
+        keys = np.frombuffer(b"".join(part.column("keys").to_pylist()), dtype=np.int64).reshape(len(part), -1, PROBES + 1)
         ends = np.append(np.flatnonzero((slot[1:] != slot[:-1]) | (key[1:] != key[:-1])) + 1, len(part))
         for left, right in _close_pairs(x, ends, side):
             for i in range(0, len(left), 50_000):
@@ -219,11 +253,12 @@ def near_duplicate_vectors(vectors: DataFrame, job: str = "vector-links") -> Dat
         vectors.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         "classes",
     )
-    # one hash tells apart 2 x width groups: take as many as keep keys small at this number of vectors
-    hashes = max(2, int(np.ceil(np.log2(max(2, classes.count())) / 7)) - 1)
+    hashes = _hashes(classes.count())
+    widths = {_width(r.dim) for r in classes.select(F.size("embedding").alias("dim")).distinct().collect()}
+    tables = {width: tables_needed(width, hashes) for width in widths}
     filed = staging.table(
         classes.mapInArrow(
-            _file(hashes), "slot int, key long, dim int, vec_id long, copies long, vector binary, keys binary"
+            _file(hashes, tables), "slot int, key long, dim int, vec_id long, copies long, vector binary, keys binary"
         ),
         "filed",
     )

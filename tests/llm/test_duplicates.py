@@ -106,6 +106,18 @@ def test_vectors_that_meet_under_probes_count_once():
     assert [bool(vector_join._counts_here(a, b, np.array([t]), np.array([k]))[0]) for t, k in places] == [True, False]
 
 
+def test_longer_keys_find_as_many_vectors(spark, monkeypatch):
+    """600 made-up pairs just above the least cosine, with keys as long as those of millions of vectors."""
+    monkeypatch.setattr(vector_join, "_hashes", lambda n: 3)
+    a, b = np.random.default_rng(4).normal(size=(2, 600, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9001 * a + np.sqrt(1 - 0.9001**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*a, *b])], "vec_id long, embedding array<double>")
+    found = vector_join.near_duplicate_vectors(table).where("n_links = 1 and not kept").count()
+    assert found >= 599, found
+
+
 def test_leaks_match_brute_force(spark, odd_docs, odd_texts):
     texts = dict(odd_texts)
     passage = words(texts[49])[80:110]
