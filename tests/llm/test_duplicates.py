@@ -126,10 +126,16 @@ def test_leaks_match_brute_force(spark, odd_docs, odd_texts):
         (6, " ".join(passage)), (7, "nothing like any of the documents here at all"), (8, "ONE two three"),
     ]
     sets = {i: shingle_set(t) for i, t in items}
+
+    def shared(item, text):
+        """Shingles of an item among the document's runs of the same length."""
+        own = words((text or "").translate(LOWER))
+        return sum(any(tuple(own[k : k + len(run)]) == run for k in range(len(own))) for run in item)
+
     expected = {
-        (d, i, len(s & shingle_set(t)), len(s))
-        for d, t in odd_texts for i, s in sets.items() if s and 100 * len(s & shingle_set(t)) >= 80 * len(s)
+        (d, i, shared(s, t), len(s)) for d, t in odd_texts for i, s in sets.items() if s and 100 * shared(s, t) >= 80 * len(s)
     }
+    assert (16, 3, 1, 1) in expected and texts[16] == "one two three"
     table = spark.createDataFrame(items, "item_id long, text string")
     assert {tuple(r) for r in decontamination.find_leaks(odd_docs, table).collect()} == expected
     assert len(expected) > 8
