@@ -13,6 +13,9 @@ tables of a data folder:
 * ``toxicity``        -- toxic spans and document scores
 * ``personal_data``   -- e-mail addresses, phone, card and account numbers
 * ``resampling``      -- importance resampling towards good text
+* ``conversations``   -- cheapest repair of conversations with lost, blank, repeated or mislabelled turns
+* ``licenses``        -- licence notices, complete or in part
+* ``whitening``       -- principal components of embeddings, scaled to equal spread
 
 ``text``, ``components``, ``matches`` and ``staging`` hold what they share.
 """
