@@ -8,7 +8,7 @@ every data line lands in exactly one of the two tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regioncast.functions.dates import parse_iso_date
@@ -103,15 +103,23 @@ MERGE_KEY = ("date", "state", "county")
 
 def merge_candidates(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Both inputs as candidate rows (key, time, from_delivery, path, area_code, cases, deaths)."""
-    obs = observations.where(F.col("state").isNotNull() & F.col("county").isNotNull()).select(
+    return observed_candidates(observations).unionByName(delivered_candidates(deliveries))
+
+
+def observed_candidates(observations: DataFrame) -> DataFrame:
+    """Observation rows as candidates."""
+    return observations.where(F.col("state").isNotNull() & F.col("county").isNotNull()).select(
         *MERGE_KEY, F.col("reported_at").alias("updated_at"), F.lit(0).alias("from_delivery"),
         F.lit(None).cast("string").alias("path"), "area_code", "cases", "deaths",
     )
-    dlv = deliveries.where(F.col("state").isNotNull() & F.col("county").isNotNull()).select(
+
+
+def delivered_candidates(deliveries: DataFrame) -> DataFrame:
+    """Valid delivery rows as candidates."""
+    return deliveries.where(F.col("state").isNotNull() & F.col("county").isNotNull()).select(
         *MERGE_KEY, F.col("modified_at").alias("updated_at"), F.lit(1).alias("from_delivery"),
         "path", F.col("fips").alias("area_code"), "cases", "deaths",
     )
-    return obs.unionByName(dlv)
 
 
 _WINNER_ORDER = ("updated_at", "from_delivery", "path", "cases", "deaths")
@@ -158,3 +166,64 @@ def revisions(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     changed = ~F.col("old_cases").eqNullSafe(F.col("new_cases")) | ~F.col("old_deaths").eqNullSafe(F.col("new_deaths"))
     return joined.where(changed).select(*MERGE_KEY, "old_cases", "new_cases", "old_deaths", "new_deaths", "path")
+
+
+# --- what each delivery changes in the daily totals ----------------------------------------------
+
+#: The daily report of a merged table: one row per region and day with complete rows.
+REPORT_SCHEMA = "state string, date date, cases bigint, deaths bigint"
+CHANGES_SCHEMA = (
+    "path string, state string, date date, cases_before bigint, cases_after bigint, "
+    "deaths_before bigint, deaths_after bigint"
+)
+
+_COUNTS = ("complete", "cases", "deaths")
+
+
+def _counts(row):
+    """What a winner adds to the totals of its region and day: nothing while one of its values is missing."""
+    complete = row["area_code"].isNotNull() & row["cases"].isNotNull() & row["deaths"].isNotNull()
+    return F.struct(
+        complete.cast("long").alias("complete"),
+        *(F.when(complete, row[m]).otherwise(0).alias(m) for m in ("cases", "deaths")),
+    )
+
+
+def daily_report(winners: DataFrame) -> DataFrame:
+    """(state, date, cases, deaths) over the complete rows among winning candidates."""
+    whole = winners.where(F.col("area_code").isNotNull() & F.col("cases").isNotNull() & F.col("deaths").isNotNull())
+    return whole.groupBy("state", "date").agg(*(F.sum(m).alias(m) for m in ("cases", "deaths")))
+
+
+def report_changes(held: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """(path, state, date, cases_before, cases_after, deaths_before, deaths_after): each archive's changes to the
+    daily report when the archives are applied one after another, by time and then by path.
+
+    ``held`` are the winning candidates before.  All archives are applied in one pass: the rows of a key, ordered by
+    archive, give its winner after each of them, and the winners' differences, summed by region and day, add up to
+    the totals.  A total without complete rows is null.
+    """
+    touched = deliveries.select("state", "date").distinct()
+    best = latest_per_key(delivered_candidates(deliveries), (*MERGE_KEY, "path"), _WINNER_ORDER)
+    rows = held.select(*best.columns).join(touched, ["state", "date"], "left_semi").withColumn("step", F.lit(0)).unionByName(
+        best.withColumn("step", F.lit(1)))
+    order = [F.when(F.col("step") == 1, F.struct("updated_at", "path"))]
+    key = Window.partitionBy(*MERGE_KEY).orderBy(*order)
+    winner = F.max(F.struct(*_WINNER_ORDER, "area_code")).over(key.rowsBetween(Window.unboundedPreceding, 0))
+    steps = rows.select(*MERGE_KEY, order[0].alias("archive"), _counts(winner).alias("now"))
+    was = F.lag("now").over(Window.partitionBy(*MERGE_KEY).orderBy("archive"))
+    added = steps.withColumn("was", was).groupBy("state", "date", "archive").agg(
+        *(F.sum(F.col("now")[c] - F.coalesce(F.col("was")[c], F.lit(0))).alias(c) for c in _COUNTS))
+
+    day = Window.partitionBy("state", "date").orderBy("archive").rowsBetween(Window.unboundedPreceding, 0)
+    after = added.select("state", "date", "archive", *(F.col(c).alias(f"{c}_added") for c in _COUNTS),
+                         *(F.sum(c).over(day).alias(f"{c}_after") for c in _COUNTS))
+    before = {c: F.col(f"{c}_after") - F.col(f"{c}_added") for c in _COUNTS}
+    totals = after.where(F.col("archive").isNotNull()).select(
+        F.col("archive.path").alias("path"), "state", "date",
+        *(column for m in ("cases", "deaths") for column in (
+            F.when(before["complete"] > 0, before[m]).alias(f"{m}_before"),
+            F.when(F.col("complete_after") > 0, F.col(f"{m}_after")).alias(f"{m}_after"))),
+    )
+    same = [F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after")) for m in ("cases", "deaths")]
+    return totals.where(~(same[0] & same[1]))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from regioncast.operators import deliveries as D
 from regioncast.sources.archives import unpack_archives
 from regioncast.sources.tables import observations, read_table, table_path
-from regioncast.storage import commit_parts, new_run_dir, read_parts, shared_dir
+from regioncast.storage import commit_parts, new_run_dir, read_beside, read_parts, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,9 @@ MERGED_SCHEMA = (
     "area_code string, cases bigint, deaths bigint, month int"
 )
 
+#: Archives whose rows are in the merged table.
+APPLIED_SCHEMA = "path string, modified_at timestamp"
+
 
 def stage_archives(spark: SparkSession, archives: DataFrame, run_dir: str) -> DataFrame:
     """Unpack and check every archive once, writing the result to ``<run_dir>/staged``."""
@@ -125,6 +128,52 @@ def upsert_delivery(spark: SparkSession, data_dir: str, table_root: str | None =
     return merge_deliveries(observations(spark, data_dir), valid, table_root or default_table_root(spark, data_dir))
 
 
+def refresh_reports(obs: DataFrame, archives: DataFrame, root: str, run_dir: str) -> DataFrame:
+    """Apply the archives not applied yet to the merged table and its daily report under ``root``; returns what
+    every archive so far changed in the report (see :func:`regioncast.operators.deliveries.report_changes`).
+
+    The merged table, the report, the changes and the list of applied archives are committed together: a run that
+    fails leaves all of them as they were, and the next one applies the same archives.  Invalid lines and archives
+    that cannot be opened are kept in ``run_dir``; the latter are tried again with the next delivery.
+    """
+    spark = obs.sparkSession
+    month = (F.year("date") * 100 + F.month("date")).alias("month")
+
+    def commit(winners: DataFrame, beside: dict[str, DataFrame]) -> None:
+        winners = winners.persist()
+        report = D.daily_report(winners).select("*", month)
+        commit_parts(winners.select("*", month), root, "month", beside | {"report": report})
+        winners.unpersist()
+
+    log = {"applied": spark.createDataFrame([], APPLIED_SCHEMA), "changes": spark.createDataFrame([], D.CHANGES_SCHEMA)}
+    if read_parts(spark, root, "month", MERGED_SCHEMA) is None:
+        commit(D.newest_candidates(D.observed_candidates(obs)), log)
+    applied = read_beside(spark, root, "applied", APPLIED_SCHEMA)
+    valid = ingest(spark, archives.join(applied, ["path", "modified_at"], "left_anti"), run_dir)["valid"]
+    touched = [r.month for r in valid.select(month).distinct().collect()]
+    if touched:
+        held = read_parts(spark, root, "month", MERGED_SCHEMA).where(F.col("month").isin(touched)).drop("month")
+        winners = D.newest_candidates(held.unionByName(D.delivered_candidates(valid)))
+        commit(winners, {"applied": valid.select("path", "modified_at").distinct(), "changes": D.report_changes(held, valid)})
+    return read_beside(spark, root, "changes", D.CHANGES_SCHEMA)
+
+
+def region_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report that :func:`refresh_reports` keeps: (state, date, cases, deaths)."""
+    return read_beside(spark, root, "report", f"{D.REPORT_SCHEMA}, month int", "month").drop("month")
+
+
+def refresh_reports_per_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """(path, state, date, cases_before, cases_after, deaths_before, deaths_after): the daily totals that each
+    delivery changed, the deliveries being applied one after another.
+
+    The merged table and the report stay under ``root`` and take the next deliveries.
+    """
+    root = root or f"{default_table_root(spark, data_dir)}-reports"
+    run_dir = new_run_dir(spark, "refresh_reports_per_delivery")
+    return refresh_reports(observations(spark, data_dir), read_table(spark, data_dir, "archives"), root, run_dir)
+
+
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where the latest delivery changes counts held in the observation table."""
     run_dir = new_run_dir(spark, "delivery_revisions")
@@ -134,6 +183,6 @@ def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "archive_member_inventory", "default_table_root", "delivery_revisions", "ingest", "ingest_archive_deliveries",
-    "merge_deliveries", "parse_delivery_dates", "quarantine_bad_rows",
-    "stage_archives", "upsert_delivery",
+    "merge_deliveries", "parse_delivery_dates", "quarantine_bad_rows", "refresh_reports",
+    "refresh_reports_per_delivery", "region_report", "stage_archives", "upsert_delivery",
 ]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -101,15 +102,18 @@ def read_committed(spark: SparkSession, root: str, version: int | None = None) -
     return spark.read.parquet(f"{root}/version={version}")
 
 
-def commit_parts(df: DataFrame, root: str, part: str) -> int:
+def commit_parts(df: DataFrame, root: str, part: str, beside: Mapping[str, DataFrame] | None = None) -> int:
     """Replace those parts of the table at ``root`` that ``df`` has rows of, in one step.
 
     A part holds the rows with one value of the column ``part`` (a whole number), of which there are
     few.  As in :func:`commit_version`, the new parts count only once their commit record is written.
+    The rows of the tables ``beside`` it (see :func:`read_beside`) count from the same moment.
     """
     spark = df.sparkSession
     previous = latest_version(spark, root)
     version = 0 if previous is None else previous + 1
+    for name, rows in (beside or {}).items():
+        rows.write.mode("overwrite").parquet(f"{root}/_{name}/version={version}")
     path = f"{root}/version={version}"
     df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(path)
     parts = spark.read.schema(df.schema).parquet(path).select(part).distinct()
@@ -129,6 +133,22 @@ def read_parts(spark: SparkSession, root: str, part: str, schema: StructType | s
     return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("version")
 
 
+def read_beside(spark: SparkSession, root: str, name: str, schema: str, part: str | None = None) -> DataFrame:
+    """The rows that all commits left in the table ``name`` beside that at ``root``.
+
+    With ``part``, only those that the newest commit of their own part left.
+    """
+    commits = _committed_versions(spark, root)
+    versions = [r.version for r in commits.select("version").distinct().collect()] if commits is not None else []
+    if not versions:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/_{name}/version={v}" for v in versions]
+    rows = spark.read.schema(f"{schema}, version int").option("basePath", f"{root}/_{name}").parquet(*paths)
+    if part is not None:
+        rows = rows.join(commits.groupBy(part).agg(F.max("version").alias("version")), [part, "version"], "left_semi")
+    return rows.select(*spark.createDataFrame([], schema).columns)
+
+
 def add_version(updates: DataFrame, root: str, keys: list[str], measures: list[str], version: int) -> None:
     """Write version ``version`` of the table of sums at ``root``: the newest committed version
     before it with the sums of ``updates`` added.
@@ -165,11 +185,12 @@ def merge_version(updates: DataFrame, root: str, keys: list[str], version: int)
     previous = None
     if commits is not None:
         previous = commits.where(F.col("version") < version).agg(F.max("version")).first()[0]
-    merged = updates
+    merged = updates = updates.persist()  # they are read twice
     if previous is not None:
         old = read_committed(spark, root, previous)
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     merged.write.mode("overwrite").parquet(f"{root}/version={version}")
+    updates.unpersist()
     (
         spark.range(1)
         .select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
