@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
@@ -49,3 +49,11 @@ def span_list(found: Column, kinds: Sequence[str]) -> Column:
 
 def count_kind(found: Column, kind: int) -> Column:
     return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores appended while ``df`` has a column called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

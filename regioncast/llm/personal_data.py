@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regioncast.llm.matches import count_kind, span_list, spans
+from regioncast.llm.matches import SPAN, count_kind, free_name, span_list, spans
 from regioncast.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "iban")
@@ -22,7 +22,8 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b"
+#: The start of an account number, and as its group all that may belong to it, with the letter that may follow.
+IBAN = r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\w?))[A-Z]{2}[0-9]{2}"
 #: Code points before a span in which context words count.
 CONTEXT = 48
 #: Words that name a kind, in the order of KINDS.
@@ -51,6 +52,27 @@ def _remainder_97(value: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step)
 
 
+def _accounts(text: Column) -> Column:
+    """Account numbers: from each start the longest run of whole words whose checksum holds, none inside another."""
+    def longest(found: Column) -> Column:
+        def ends(n: Column) -> Column:
+            value = F.substring(found["run"], F.lit(1), n)
+            whole = ~F.substring(found["run"], n + 1, F.lit(1)).rlike(r"\w") & F.length(F.replace(value, F.lit(" "))).between(15, 34)
+            return F.when(whole & value.rlike("[A-Z0-9]$"), _remainder_97(value) == 1).otherwise(False)
+
+        size = F.array_max(F.filter(F.sequence(F.lit(15), F.greatest(F.length(found["run"]), F.lit(15))), ends))
+        start, value = found["span"]["start"], F.substring(found["run"], F.lit(1), size)
+        return F.struct(start.alias("start"), (start + size).alias("end"), F.lit(4).alias("kind"), value.alias("value"))
+
+    runs = F.regexp_extract_all(text, F.lit(IBAN), F.lit(1))
+    found = F.transform(F.arrays_zip(spans(text, IBAN, 4).alias("span"), runs.alias("run")), longest)
+
+    def add(kept: Column, one: Column) -> Column:
+        return F.when(F.coalesce(F.try_element_at(kept, F.lit(-1))["end"], F.lit(0)) <= one["start"], F.concat(kept, F.array(one))).otherwise(kept)
+
+    return F.aggregate(F.filter(found, lambda s: s["end"].isNotNull()), F.array().cast(SPAN), add)
+
+
 def _proposed(text: Column) -> Column:
     """Spans of all kinds whose form and checksum hold."""
     part = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -62,13 +84,14 @@ def _proposed(text: Column) -> Column:
             lambda s: (F.length(_digits(s["value"])) <= 19) & F.call_function("luhn_check", _digits(s["value"])),
         ),
         F.filter(spans(text, PHONE, 3, "+"), lambda s: F.length(_digits(s["value"])).between(9, 15)),
-        F.filter(spans(text, IBAN, 4), lambda s: _remainder_97(s["value"]) == 1),
+        _accounts(text),
     )
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``personal``: array of (start, end, kind, value, score), kind as a position in KINDS.
 
+    The new column comes last; where the input has one of its name, it gets an underscore more.
     Needs a column text; null counts as empty.  Positions are code points, ends exclusive.
     """
     text = F.coalesce("text", F.lit(""))
@@ -81,8 +104,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         other = F.when(before.rlike(OTHERWISE), 0.3).otherwise(0.0)
         return F.struct(s["start"], s["end"], s["kind"], s["value"], (F.get(scores, s["kind"]) + named - other).alias("score"))
 
-    found = docs.withColumn("personal", _proposed(text))
-    return found.withColumn("personal", F.transform("personal", scored))
+    name = free_name(docs, "personal")
+    return docs.withColumn(name, _proposed(text)).withColumn(name, F.transform(name, scored))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

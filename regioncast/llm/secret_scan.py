@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regioncast.llm.matches import SPAN, count_kind, span_list, spans
+from regioncast.llm.matches import SPAN, count_kind, free_name, span_list, spans
 from regioncast.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -104,17 +104,19 @@ def _mean_ratio(value: Column, ratio: Column) -> Column:
 def find_secrets(docs: DataFrame, ratio: list[float]) -> DataFrame:
     """``docs`` with ``secrets``: array of (start, end, kind, value), kind as a position in KINDS.
 
+    The new column comes last; where the input has one of its name, it gets an underscore more.
     Needs a column text; null counts as empty.  Positions are code points, ends exclusive.  Spans of
     the character models never overlap those of the rules.
     """
     text = F.coalesce("text", F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratio)), ",").cast("array<double>")
-    found = docs.withColumn("secrets", _base_spans(text))
-    free = lambda s: ~F.exists("secrets", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    name = free_name(docs, "secrets")
+    found = docs.withColumn(name, _base_spans(text))
+    free = lambda s: ~F.exists(name, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     unknown = F.filter(
         F.filter(spans(text, STRING, 3), free), lambda s: _mean_ratio(s["value"], table) >= MIN_MEAN_RATIO
     )
-    return found.withColumn("secrets", F.concat("secrets", unknown).cast(SPAN))
+    return found.withColumn(name, F.concat(name, unknown).cast(SPAN))
 
 
 def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:

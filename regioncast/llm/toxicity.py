@@ -57,64 +57,86 @@ def _graded(words: np.ndarray, model: ToxicityModel) -> tuple[np.ndarray, np.nda
     return found, model.grades[at[found]]
 
 
-def _power(matrix: np.ndarray, n: int) -> np.ndarray:
-    """``matrix`` to the power ``n``, scaled to a largest entry of one."""
-    out = np.eye(2)
+def _run(plain: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A run of ``n`` words without evidence: ``plain`` to that power, and for each of the four steps between states
+    the sum of all products in which that step alone is taken at one place.  Both are on the same scale."""
+    blocks = np.zeros((4, 4, 4))
+    blocks[:, :2, :2] = blocks[:, 2:, 2:] = plain
+    blocks[range(4), [0, 0, 1, 1], [2, 3, 2, 3]] = plain.ravel()
+    out = np.tile(np.eye(4), (4, 1, 1))
     while n:
         if n & 1:
-            out = out @ matrix
-            out /= out.max()
-        matrix = matrix @ matrix
-        matrix /= matrix.max()
+            out = out @ blocks
+            out /= out[0, :2, :2].max()
+        blocks = blocks @ blocks
+        blocks /= blocks[0, :2, :2].max()
         n >>= 1
-    return out
+    return out[0, :2, :2], out[:, :2, 2:]
 
 
-def marginals(places: np.ndarray, grades: np.ndarray, n: int, emit: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each graded token its probabilities of both states, and those of the step that leads to it."""
+def marginals(
+    places: np.ndarray, grades: np.ndarray, n: int, emit: np.ndarray, step: np.ndarray, runs: dict | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each graded token its probabilities of both states, and how often each step between states is expected in
+    the whole text of ``n`` words.  ``runs`` keeps what runs of words without evidence amount to under one model."""
     move, weight = np.exp(step), np.exp(emit)
-    plain = move * weight[:, 0]
-    gaps = np.diff(np.concatenate(([-1], places, [n]))) - 1
-    powers = {int(g): _power(plain, int(g)) for g in set(gaps.tolist())}
-    forward = np.empty((len(places), 2))
-    state = np.ones(2)
+    gaps = (np.diff(np.concatenate(([-1], places, [n]))) - 1).tolist()
+    runs = {} if runs is None else runs
+    for gap in {*gaps} - runs.keys():
+        runs[gap] = _run(move * weight[:, 0], gap)
+    forward = np.ones((len(places) + 1, 2))  # before each run
     for i, grade in enumerate(grades):
-        state = state @ powers[int(gaps[i])] @ move * weight[:, grade]
-        state /= state.sum()
-        forward[i] = state
+        state = forward[i] @ runs[gaps[i]][0] @ move * weight[:, grade]
+        forward[i + 1] = state / state.sum()
     backward = np.empty((len(places), 2))
-    steps = np.empty((len(places), 2, 2))
-    state = powers[int(gaps[-1])] @ np.ones(2)
-    for i in range(len(places) - 1, -1, -1):
-        backward[i] = state / state.sum()
-        before = (forward[i - 1] if i else np.ones(2)) @ powers[int(gaps[i])]
-        joint = before[:, None] * move * (weight[:, grades[i]] * state)
-        steps[i] = joint / joint.sum()
-        state = powers[int(gaps[i])] @ (move @ (weight[:, grades[i]] * state))
-        state /= state.sum()
-    both = forward * backward
+    steps = np.zeros((2, 2))
+    after = np.ones(2)
+    for i in range(len(places), -1, -1):
+        power, single = runs[gaps[i]]
+        through = power @ after
+        steps += (np.einsum("a,kab,b->k", forward[i], single, after) / (forward[i] @ through)).reshape(2, 2)
+        if i:
+            backward[i - 1] = through / through.sum()
+            weighted = weight[:, grades[i - 1]] * backward[i - 1]
+            joint = (forward[i - 1] @ runs[gaps[i - 1]][0])[:, None] * move * weighted
+            steps += joint / joint.sum()
+            after = move @ weighted
+    both = forward[1:] * backward
     return both / both.sum(axis=1, keepdims=True), steps
 
 
+def gradient(
+    places: np.ndarray, grades: np.ndarray, n: int, labels: np.ndarray, emit: np.ndarray, step: np.ndarray,
+    runs: dict | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient of the log-likelihood of one text's ``labels`` (1 toxic) of its graded tokens, all other words being
+    clean, by the weights of grades and of steps.  A text starts as if after a clean word."""
+    both, steps = marginals(places, grades, n, emit, step, runs)
+    d_emit = np.zeros_like(emit)
+    np.add.at(d_emit.T, grades, np.eye(2)[labels] - both)
+    toxic = places[labels == 1]
+    inside = int((np.diff(toxic) == 1).sum())
+    into, out = len(toxic) - inside, int((toxic < n - 1).sum()) - inside
+    return d_emit, np.array([[n - into - out - inside, into], [out, inside]]) - steps
+
+
 def _train_chain(documents: list[tuple[np.ndarray, np.ndarray, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that make the labels of graded tokens likely.  Words without evidence are clean."""
+    """Weights that make the labels of texts with evidence likely, by steps that grow while a weight's gradient keeps
+    its sign.  Words without evidence have fixed weights."""
     grades = len(GRADES) + 1
-    emit, step = np.zeros((2, grades)), np.zeros((2, 2))
-    emit[1, 0] = -4.0
+    weights = np.zeros((2, grades + 2))
+    weights[1, 0] = -4.0
     total = max(1, sum(len(d[0]) for d in documents))
+    rate, last = np.full_like(weights, 0.1), np.zeros_like(weights)
     for _ in range(60):
-        d_emit, d_step = -0.01 * emit, -0.01 * step
-        d_emit[:, 0] = 0
+        slope, runs = -0.01 * weights * total, {}
         for places, found, n, toxic in documents:
-            labels = (found >= grades - 2).astype(int) if toxic else np.zeros(len(found), dtype=int)
-            both, steps = marginals(places, found, n, emit, step)
-            seen = np.eye(2)[labels]
-            np.add.at(d_emit.T, found, (seen - both) / total)
-            before = np.concatenate(([0], np.where(np.diff(places) == 1, labels[:-1], 0)))
-            np.add.at(d_step, (before, labels), 1 / total)
-            d_step -= steps.sum(axis=0) / total
-        emit, step = emit + 2.0 * d_emit, step + 0.5 * d_step
-    return emit, step
+            labels = ((found >= grades - 2) & bool(toxic)).astype(int)
+            slope += np.hstack(gradient(places, found, n, labels, weights[:, :grades], weights[:, grades:], runs))
+        slope[:, 0] = 0
+        rate = np.clip(rate * np.where(slope * last < 0, 0.5, 1.2), 1e-6, 1.0)
+        weights, last = weights + rate * np.sign(slope), slope
+    return weights[:, :grades], weights[:, grades:]
 
 
 def _fit_curve(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import re
 
+import numpy as np
 import pytest
 
 from regioncast.llm import personal_data, secret_scan, toxicity
@@ -56,6 +59,51 @@ def test_masked_text(spark, ratio):
     assert rows.select(secret_scan.masked(rows.text, rows.secrets)).first()[0] == "a [secret] b [secret]"
 
 
+def test_columns_of_the_same_names_stay(spark, ratio):
+    docs = spark.createDataFrame([("password=abcdefgh a@b.cd", "own", "too")], "text string, secrets string, Personal string")
+    row = personal_data.find_personal_data(secret_scan.find_secrets(docs, ratio)).first()
+    assert (row.secrets, row.Personal) == ("own", "too")
+    assert [(s.start, s.end) for s in row.secrets_] == [(0, 17)] and [(s.start, s.end) for s in row.personal_] == [(18, 24)]
+
+
+def runs_of(pattern, text, holds):
+    """Spans of all leftmost matches that hold, by the plain rule of each kind."""
+    return [m.span() for m in re.finditer(pattern, text) if holds(m)]
+
+
+def luhn(value):
+    digits = [int(c) for c in value if c.isdigit()]
+    return (sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+
+
+def test_rules_against_plain_patterns(spark, ratio):
+    """Random texts of the characters that matter to the rules."""
+    def digits(m):
+        return sum(c.isdigit() for c in m[0])
+
+    personal = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m[0].split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= digits(m) <= 19 and luhn(m[0])),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= digits(m) <= 15),
+    }
+    secrets = {
+        "assign": (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", lambda m: len(m[2]) >= 6),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    rng = random.Random(6)
+    words = ["password", "Token", "apikey", "AKIA", "=", ": ", "'", " ", "@", ".", "-", "+", "(", "é", "\n", "abc", "XY7", "4111", "1", "25", "0", "7ab2"]
+    texts = ["".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.find_personal_data(secret_scan.find_secrets(docs, ratio)).collect()
+    for row in rows:
+        for kinds, spans, rules in ((personal_data.KINDS, row.personal, personal), (secret_scan.KINDS, row.secrets, secrets)):
+            for kind, (pattern, holds) in rules.items():
+                assert [(s.start, s.end) for s in spans if kinds[s.kind] == kind] == runs_of(pattern, row.text, holds), (kind, row.text)
+    assert sum(len(r.personal) + len(r.secrets) for r in rows) > 100
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -63,6 +111,8 @@ def test_masked_text(spark, ratio):
         ("1.2.3.256", []), ("4111 1111 1111 1111", [("card", 0, 19)]), ("4111 1111 1111 1112", []),
         ("+1 (377) 555-0271", [("phone", 0, 17)]), ("+123", []), ("GB82 WEST 1234 5698 7654 32", [("iban", 0, 27)]),
         ("GB83 WEST 1234 5698 7654 32", []),
+        ("GB82 WEST 1234 5698 7654 32 Please pay", [("iban", 0, 27)]), ("DE89370400440532013000 Bank", [("iban", 0, 22)]),
+        ("DE89370400440532013000x", []), ("é GB82 WEST 1234 5698 7654 32 DE89370400440532013000.", [("iban", 2, 29), ("iban", 30, 52)]),
     ],
 )
 def test_personal_data(spark, text, expected):
@@ -99,3 +149,36 @@ def test_toxicity_on_held_out_rows(spark):
     assert {text[s.start : s.end].lower() for s in scored[0].spans} <= {"grobian", "lumpbag"} and scored[0].spans
     nothing = toxicity.train(table.limit(0), table.limit(0))
     assert all(r.score < 0.6 and r.spans == [] for r in toxicity.score(table, nothing).collect())
+
+
+def test_toxicity_gradient_and_marginals_match_all_taggings():
+    """Sums over every tagging of short texts, in which words without evidence stand alone and in runs."""
+    rng = np.random.default_rng(3)
+    for places, n in [([2, 3, 7], 10), ([0], 4), ([1, 2, 3], 4), ([5], 6)]:
+        places = np.array(places)
+        grades = rng.integers(1, 4, len(places))
+        labels = rng.integers(0, 2, len(places))
+        emit, step = rng.normal(size=(2, 4)), rng.normal(size=(2, 2))
+        words, tags = np.zeros(n, dtype=int), np.zeros(n, dtype=int)
+        words[places], tags[places] = grades, labels
+
+        def weight(tagging, emit, step, start):
+            return np.exp(emit[tagging, words].sum() + step[np.concatenate(([start], tagging[:-1])), tagging].sum())
+
+        def likelihood(emit, step):
+            every = sum(weight(np.array(t), emit, step, s) for t in itertools.product((0, 1), repeat=n) for s in (0, 1))
+            return np.log(weight(tags, emit, step, 0) / every)
+
+        found = np.hstack(toxicity.gradient(places, grades, n, labels, emit, step))
+        both = np.hstack((emit, step))
+        for at in np.ndindex(both.shape):
+            if at[1]:  # words without evidence have fixed weights
+                up, down = both.copy(), both.copy()
+                up[at] += 1e-5
+                down[at] -= 1e-5
+                slope = (likelihood(up[:, :4], up[:, 4:]) - likelihood(down[:, :4], down[:, 4:])) / 2e-5
+                assert found[at] == pytest.approx(slope, abs=1e-6)
+        every = [(np.array(t), s) for t in itertools.product((0, 1), repeat=n) for s in (0, 1)]
+        weights = np.array([weight(t, emit, step, s) for t, s in every])
+        toxic = [weights[[t[p] == 1 for t, _ in every]].sum() / weights.sum() for p in places]
+        assert toxicity.marginals(places, grades, n, emit, step)[0][:, 1] == pytest.approx(toxic)
