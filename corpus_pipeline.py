@@ -44,9 +44,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """All documents, with each secret in their texts replaced by ``[secret]`` and n_chars to match."""
     columns = docs.columns
     found = secret_scan.find_secrets(docs, secret_scan.train_character_models(docs))
-    masked = found.withColumn("text", F.when(F.size("secrets") > 0, secret_scan.masked(F.col("text"), F.col("secrets"))).otherwise(F.col("text")))
+    secrets = F.col(found.columns[-1])
+    masked = found.withColumn("text", F.when(F.size(secrets) > 0, secret_scan.masked(F.col("text"), secrets)).otherwise(F.col("text")))
     if "n_chars" in columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        masked = masked.withColumn("n_chars", F.when(F.size(secrets) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return masked.select(*columns)
 
 
