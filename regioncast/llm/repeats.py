@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,10 @@ from regioncast.sources.tables import read_table
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-#: Bytes of text whose windows are compared before the shuffle, and whose windows one group holds.
+#: Bytes of text whose windows are compared before the shuffle, and at a time after it.
 BATCH_BYTES = 8 << 20
+#: Tasks that compare windows, at most; a task reads its windows by anchor, so any number of them will do.
+MOST_TASKS = 20_000
 #: Windows of one anchor, about as many as a batch has, from which they are spread over the groups.
 ANCHOR_WINDOWS = BATCH_BYTES // 6
 
@@ -65,10 +68,12 @@ def _later(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _batch_rows(parts: list[tuple[np.ndarray, ...]], large: np.ndarray) -> pa.RecordBatch:
     """Windows of some documents as rows: repeats settled here, and the others by anchor.
 
-    ``large`` marks the anchors, by their remainder, whose windows are filed under their own hash.
+    ``large`` has a bit for each remainder of anchors; set, their windows are filed under their own hash.
     """
     windows, anchors, ids, firsts = (np.concatenate(p) for p in zip(*parts))
-    anchors = np.where(large[anchors % np.uint64(len(large))], windows, anchors)
+    remainders = anchors % np.uint64(8 * len(large))
+    spread = large[remainders // np.uint64(8)] >> (remainders % np.uint64(8)).astype(np.uint8) & 1
+    anchors = np.where(spread == 1, windows, anchors)
     later = _later(windows, ids)
     at = _runs(later, ids, np.where(later, np.uint64(0), anchors), firsts - np.arange(len(firsts)))
     starts = at[:-1]
@@ -106,7 +111,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
                 yield windows, anchors, np.full(len(windows), ids[row + k]), np.arange(len(windows))
 
 
-def _file_windows(large: np.ndarray):
+def _file_windows(large: Broadcast):
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, ...]] = []
         held = 0
@@ -114,16 +119,16 @@ def _file_windows(large: np.ndarray):
             parts.append(part)
             held += len(part[0])
             if held * 6 >= BATCH_BYTES:
-                yield _batch_rows(parts, large)
+                yield _batch_rows(parts, large.value)
                 parts, held = [], 0
         if parts:
-            yield _batch_rows(parts, large)
+            yield _batch_rows(parts, large.value)
 
     return file
 
 
 def _large_anchors(docs: DataFrame, groups: int) -> np.ndarray:
-    """Marks the remainders of anchors that have too many windows for one task.
+    """A bit for each remainder of anchors, set where they have too many windows to hold at a time.
 
     Anchors with equal remainders are counted together: none is missed, and a small one that shares its
     remainder with a large one is spread too, which changes no result.
@@ -138,37 +143,52 @@ def _large_anchors(docs: DataFrame, groups: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["remainder", "n"])
 
     counts = docs.mapInArrow(count, "remainder long, n long").groupBy("remainder").agg(F.sum("n").alias("n"))
-    large = np.zeros(remainders, dtype=bool)
-    large[[r.remainder for r in counts.where(F.col("n") > ANCHOR_WINDOWS).collect()]] = True
+    large = np.zeros(groups, dtype=np.uint8)
+    for r in counts.where(F.col("n") > ANCHOR_WINDOWS).toLocalIterator():
+        large[r.remainder // 8] |= 1 << r.remainder % 8
     return large
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated windows (doc_id, first, n) from all rows of one group."""
-    asked = []
+def _anchor_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by anchor in groups of whole anchors, each with about as many windows as a batch of text."""
+    held, windows = [], 0
     for batch in batches:
-        settled = pc.binary_length(batch.column("prints")).to_numpy() == 0
-        yield batch.filter(pa.array(settled)).select(["doc_id", "first", "n"])
-        batch = batch.filter(pa.array(~settled))
-        prints = np.frombuffer(b"".join(batch.column("prints").to_pylist()), dtype=np.uint64)
-        asked.append((*(batch.column(c).to_numpy() for c in ("doc_id", "first", "n")), prints))
-    if not asked:
-        return
-    ids, first, n, prints = (np.concatenate(c) for c in zip(*asked))
-    row = np.repeat(np.arange(len(n)), n)
-    later = _later(prints, ids[row])
-    at = _runs(later, row)
-    starts, counts = at[:-1], np.diff(at)
-    within = starts - (np.cumsum(n) - n)[row[starts]]
-    keep = later[starts]
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids[row[starts]][keep]),
-            pa.array((first[row[starts]] + within)[keep].astype(np.int32)),
-            pa.array(counts[keep].astype(np.int32)),
-        ],
-        names=["doc_id", "first", "n"],
-    )
+        held.append(batch)
+        windows += batch.column("prints").nbytes // 8
+        if windows >= ANCHOR_WINDOWS:
+            table = pa.Table.from_batches(held)
+            anchors = table.column("anchor").to_numpy()
+            whole = int(np.searchsorted(anchors, anchors[-1]))
+            if whole:
+                yield table.slice(0, whole)
+                held = table.slice(whole).combine_chunks().to_batches()
+                windows = sum(b.column("prints").nbytes // 8 for b in held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated windows (doc_id, first, n) from rows sorted by anchor."""
+    for table in _anchor_groups(batches):
+        settled = pc.equal(pc.binary_length(table.column("prints")), 0)
+        yield from table.filter(settled).select(["doc_id", "first", "n"]).to_batches()
+        table = table.filter(pc.invert(settled))
+        ids, first, n = (table.column(c).to_numpy() for c in ("doc_id", "first", "n"))
+        prints = np.frombuffer(b"".join(table.column("prints").to_pylist()), dtype=np.uint64)
+        row = np.repeat(np.arange(len(n)), n)
+        later = _later(prints, ids[row])
+        at = _runs(later, row)
+        starts, counts = at[:-1], np.diff(at)
+        within = starts - (np.cumsum(n) - n)[row[starts]]
+        keep = later[starts]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(ids[row[starts]][keep]),
+                pa.array((first[row[starts]] + within)[keep].astype(np.int32)),
+                pa.array(counts[keep].astype(np.int32)),
+            ],
+            names=["doc_id", "first", "n"],
+        )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -180,11 +200,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-size // BATCH_BYTES))
-    # what fits one group needs no spreading
-    large = _large_anchors(docs, groups) if groups > 1 else np.zeros(1, dtype=bool)
+    # what one batch holds needs no spreading
+    large = _large_anchors(docs, groups) if groups > 1 else np.zeros(1, dtype=np.uint8)
     runs = (
-        docs.mapInArrow(_file_windows(large), _ROWS)
-        .repartition(groups, "anchor")
+        docs.mapInArrow(_file_windows(docs.sparkSession.sparkContext.broadcast(large)), _ROWS)
+        .repartition(min(groups, MOST_TASKS), "anchor")
+        .sortWithinPartitions("anchor")
         .mapInArrow(_find_repeats, "doc_id long, first int, n int")
     )
     passage = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n") + (WINDOW_WORDS - 1)).alias("end"))

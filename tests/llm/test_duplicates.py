@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from regioncast.llm import decontamination, ngram_join, repeats, vector_join
@@ -166,9 +167,10 @@ def test_windows_around_a_common_phrase_are_spread(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string").repartition(4)
     monkeypatch.setattr(repeats, "BATCH_BYTES", 4096)
     monkeypatch.setattr(repeats, "ANCHOR_WINDOWS", 100)
+    monkeypatch.setattr(repeats, "MOST_TASKS", 2)
     held = []
-    for large in (np.zeros(1, dtype=bool), repeats._large_anchors(docs, 16)):
-        rows = docs.mapInArrow(repeats._file_windows(large), repeats._ROWS)
+    for large in (np.zeros(1, dtype=np.uint8), repeats._large_anchors(docs, 16)):
+        rows = docs.mapInArrow(repeats._file_windows(spark.sparkContext.broadcast(large)), repeats._ROWS)
         held.append(rows.where("length(prints) > 0").groupBy("anchor").agg({"n": "sum"}).toPandas()["sum(n)"].max())
     assert held[0] > 3000 and held[1] <= 100
     removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect()}
@@ -179,12 +181,23 @@ def test_windows_are_told_apart_by_their_whole_hash():
     """Two windows under one anchor whose hashes differ in the highest bit only, and an equal one."""
     def rows(doc_id, window):
         part = (np.array([window], np.uint64), np.array([9], np.uint64), np.array([doc_id]), np.array([0]))
-        return repeats._batch_rows([part], np.zeros(1, dtype=bool))
+        return repeats._batch_rows([part], np.zeros(1, dtype=np.uint8))
 
     found = repeats._find_repeats(iter([rows(1, 5), rows(2, 5 + 2**63), rows(3, 5)]))
     assert [i for batch in found for i in batch.column("doc_id").to_pylist()] == [3]
 
 
+def test_sorted_windows_are_read_in_groups_of_whole_anchors(monkeypatch):
+    """However many windows a task has, it holds about ANCHOR_WINDOWS, and no anchor is torn apart."""
+    monkeypatch.setattr(repeats, "ANCHOR_WINDOWS", 50)
+    anchors = np.sort(np.random.default_rng(1).integers(0, 200, 2000)).astype(np.int32)
+    table = pa.table({"anchor": anchors, "prints": pa.array([b"\0" * 8] * 2000, pa.binary())})
+    groups = [g.column("anchor").to_pylist() for g in repeats._anchor_groups(iter(table.to_batches(max_chunksize=7)))]
+    assert [a for g in groups for a in g] == anchors.tolist()
+    assert len(groups) > 20 and max(map(len, groups)) < 100
+    assert all(a[-1] < b[0] for a, b in zip(groups, groups[1:]))
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
     assert repeats.remove_repeats(no_docs).count() == 0
