@@ -5,8 +5,12 @@ opposites) nearest to it after a random rotation.  Rotations are three rounds of
 fast Hadamard transform.  A table's key joins the hashes of several rotations; a vector is filed under
 its own key and under the keys it would most nearly have had instead (multiprobe), so few tables are
 enough.  Larger inputs take longer keys, and as many more tables as keep the chance of a close pair to
-meet.  Every pair that meets under a key is compared by its exact cosine in double precision, and a
-pair that meets in several tables counts in the first one only.
+meet.
+
+Most vectors that meet under a key are far apart.  So only keys, ids and short sketches (the sides of random
+planes on which a vector lies) are filed at first.  Vectors are attached where two sketches under a key are
+close, and every pair of them is compared by its exact cosine in double precision.  A pair that meets in
+several tables counts in the first one only.
 
 Equal vectors collapse into one weighted member first.  A key with many members is split into blocks
 that meet pairwise, so no task holds more than two blocks.
@@ -21,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from regioncast.llm.components import connected_components
 from regioncast.llm.staging import Staging
@@ -34,6 +39,10 @@ PROBES = 2
 BLOCK = 1024
 #: Filed rows that one task compares, over all of its keys.
 BIN_ROWS = 20_000
+#: Words of 32 planes in a sketch, and planes that may part a close pair.  Of 96 planes 14 part a pair at the least
+#: cosine on average, with a standard deviation of 3.4, and 48 one of unrelated vectors.
+SKETCH_WORDS = 3
+PARTED = 28
 _SEED = 1789
 
 
@@ -105,8 +114,27 @@ def tables_needed(width: int, hashes: int) -> int:
     return int(np.ceil(TABLES * max(1.0, missed[0] / missed[1]) ** (hashes - 2)))
 
 
+def _unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows whose vectors have one length, and these vectors scaled to one, for each length."""
+    dims = np.diff(column.offsets.to_numpy())
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    at = np.concatenate(([0], np.cumsum(dims)))
+    for dim in np.unique(dims):
+        rows = np.flatnonzero(dims == dim)
+        vectors = flat[at[rows][:, None] + np.arange(dim)]
+        # the largest component first becomes 1, so that squares neither overflow nor vanish
+        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+        yield rows, vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+
+
+def _sketches(vectors: np.ndarray) -> np.ndarray:
+    """For each vector the sides of random planes on which it lies, as (vector, SKETCH_WORDS)."""
+    planes = np.random.default_rng(_SEED).normal(size=(vectors.shape[1], 32 * SKETCH_WORDS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int32)
+
+
 def _file(hashes: int, tables: dict[int, int]):
-    """Rows (table and key, own or probe) for each vector, with the vector and all of its keys.
+    """A row for each vector, table and key, own or probe, with the vector's sketch.
 
     ``tables`` has the number of tables by padded width.
     """
@@ -116,37 +144,43 @@ def _file(hashes: int, tables: dict[int, int]):
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
-                column = part.column("embedding")
-                dims = np.diff(column.offsets.to_numpy())
-                flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                at = np.concatenate(([0], np.cumsum(dims)))
-                for dim in np.unique(dims):
-                    rows = np.flatnonzero(dims == dim)
-                    vectors = flat[at[rows][:, None] + np.arange(dim)]
-                    # the largest component first becomes 1, so that squares neither overflow nor vanish
-                    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True))
-                    own = tables[_width(dim)]
+                for rows, vectors in _unit_vectors(part.column("embedding")):
+                    own = tables[_width(vectors.shape[1])]
                     keys = vector_keys(vectors, hashes, own)
-                    per = own * (PROBES + 1)
-                    table = np.repeat(np.arange(own), PROBES + 1)
-                    repeated = np.repeat(np.arange(len(rows)), per)
+                    repeated = np.repeat(np.arange(len(rows)), own * (PROBES + 1))
+                    table = np.tile(np.repeat(np.arange(own, dtype=np.int32), PROBES + 1), len(rows))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.tile(table, len(rows)).astype(np.int32)),
+                            pa.array(table),
                             pa.array(keys.reshape(-1)),
-                            pa.array(np.full(len(repeated), dim, dtype=np.int32)),
+                            pa.array(np.full(len(repeated), vectors.shape[1], dtype=np.int32)),
                             part.column("vec_id").take(pa.array(rows[repeated])),
-                            part.column("copies").take(pa.array(rows[repeated])),
-                            pa.array([v.tobytes() for v in vectors], pa.binary()).take(pa.array(repeated)),
-                            pa.array([k.tobytes() for k in keys], pa.binary()).take(pa.array(repeated)),
+                            *(pa.array(word[repeated]) for word in _sketches(vectors).T),
                         ],
-                        names=["slot", "key", "dim", "vec_id", "copies", "vector", "keys"],
+                        names=_FILED.replace(",", "").split()[::2],
                     )
 
     return file
 
 
+_SKETCH = [f"sketch{i}" for i in range(SKETCH_WORDS)]
+_FILED = "slot int, key long, dim int, vec_id long, " + ", ".join(f"{c} int" for c in _SKETCH)
+_PLACE = "slot int, key long, dim int, vec_id long, side int, bin long, low int, high int"
+
+
+def _key_lists(hashes: int, tables: dict[int, int]):
+    """All keys of each vector, beside it."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, vectors in _unit_vectors(batch.column("embedding")):
+                keys = vector_keys(vectors, hashes, tables[_width(vectors.shape[1])])
+                taken = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns, pa.array([k.tobytes() for k in keys], pa.binary())], names=[*taken.schema.names, "keys"])
+
+    return add
+
+
 def _counts_here(keys_a: np.ndarray, keys_b: np.ndarray, slot: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Whether (slot, key) is the first table, and in it the smallest key, under which each pair meets."""
     first = np.ones(len(slot), dtype=bool)
@@ -158,8 +192,15 @@ def _counts_here(keys_a: np.ndarray, keys_b: np.ndarray, slot: np.ndarray, key:
     return first
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether few planes part two sketches."""
+    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int16) <= PARTED
+
+
 def _close_pairs(x: np.ndarray, ends: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs with close vectors, within each run of rows that ends at the same row of ``ends``."""
+    """Row pairs with close vectors or, of whole numbers, close sketches, within each run of rows that ends at the
+    same row of ``ends``."""
+    exact = x.dtype == np.float64
     sizes = np.diff(ends, prepend=0)
     end = np.repeat(ends, sizes)
     few = np.repeat(sizes <= 16, sizes)
@@ -168,30 +209,51 @@ def _close_pairs(x: np.ndarray, ends: np.ndarray, side: np.ndarray) -> Iterator[
         at = at[at + ahead < end[at]]
         for i in range(0, len(at), 50_000):
             some = at[i : i + 50_000]
-            close = np.einsum("ij,ij->i", x[some], x[some + ahead]) >= MIN_COSINE
+            if exact:
+                close = np.einsum("ij,ij->i", x[some], x[some + ahead]) >= MIN_COSINE
+            else:
+                close = _alike(x[some], x[some + ahead])
             close &= (side[some] != side[some + ahead]) | (side[some] < 0)
             yield some[close], some[close] + ahead
     for stop, size in zip(ends[sizes > 16], sizes[sizes > 16]):
         start = stop - size
         for i in range(start, stop, 256):
             block = slice(i, min(i + 256, stop))
-            close = x[block] @ x[start:stop].T >= MIN_COSINE
+            close = x[block] @ x[start:stop].T >= MIN_COSINE if exact else _alike(x[block, None], x[None, start:stop])
             close &= np.arange(i, block.stop)[:, None] < np.arange(start, stop)
             close &= (side[block, None] != side[start:stop]) | (side[block, None] < 0)
             left, right = np.nonzero(close)
             yield left + i, right + start
 
 
+def _by_key(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Rows of one length of vectors by table and key, and where each key ends."""
+    table = table.sort_by([("slot", "ascending"), ("key", "ascending"), ("vec_id", "ascending")]).combine_chunks()
+    slot, key = (table.column(c).to_numpy() for c in ("slot", "key"))
+    return table, np.append(np.flatnonzero((slot[1:] != slot[:-1]) | (key[1:] != key[:-1])) + 1, len(table))
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """The places of those rows that have a close sketch under their key."""
+    found = []
+    for dim in np.unique(table.column("dim").to_numpy()):
+        part, ends = _by_key(table.filter(pc.equal(table.column("dim"), int(dim))))
+        sketches = np.stack([part.column(c).to_numpy() for c in _SKETCH], axis=1).view(np.uint32)
+        met = np.zeros(len(part), dtype=bool)
+        for left, right in _close_pairs(sketches, ends, part.column("side").to_numpy()):
+            met[left] = met[right] = True
+        found.append(part.filter(pa.array(met)).select(_PLACE.replace(",", "").split()[::2]))
+    return pa.concat_tables(found)
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """For each vector the copies it links with, and one link into each group it connects to."""
     out = [np.zeros((3, 0), dtype=np.int64)]
     for dim in np.unique(table.column("dim").to_numpy()):
-        part = table.filter(pc.equal(table.column("dim"), int(dim)))
-        part = part.sort_by([("slot", "ascending"), ("key", "ascending"), ("vec_id", "ascending")]).combine_chunks()
+        part, ends = _by_key(table.filter(pc.equal(table.column("dim"), int(dim))))
         slot, key, side, ids, copies = (part.column(c).to_numpy() for c in ("slot", "key", "side", "vec_id", "copies"))
-        x = np.frombuffer(b"".join(part.column("vector").to_pylist()), dtype=np.float64).reshape(len(part), -1)
+        [(_, x)] = _unit_vectors(part.column("embedding").combine_chunks())
         keys = np.frombuffer(b"".join(part.column("keys").to_pylist()), dtype=np.int64).reshape(len(part), -1, PROBES + 1)
-        ends = np.append(np.flatnonzero((slot[1:] != slot[:-1]) | (key[1:] != key[:-1])) + 1, len(part))
         for left, right in _close_pairs(x, ends, side):
             for i in range(0, len(left), 50_000):
                 p, q = left[i : i + 50_000], right[i : i + 50_000]
@@ -244,7 +306,9 @@ def near_duplicate_vectors(vectors: DataFrame, job: str = "vector-links") -> Dat
     """
     spark = vectors.sparkSession
     staging = Staging(spark, job)
-    value = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
+    # single precision stays as it is; adding zero makes the two zeros one
+    kind = "float" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "double"
+    value = F.transform("embedding", lambda x: x.cast(kind) + F.lit(0.0).cast(kind))
     sound = F.forall(value, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))) & F.exists(
         value, lambda x: x != 0
     )
@@ -256,15 +320,14 @@ def near_duplicate_vectors(vectors: DataFrame, job: str = "vector-links") -> Dat
     hashes = _hashes(classes.count())
     widths = {_width(r.dim) for r in classes.select(F.size("embedding").alias("dim")).distinct().collect()}
     tables = {width: tables_needed(width, hashes) for width in widths}
-    filed = staging.table(
-        classes.mapInArrow(
-            _file(hashes, tables), "slot int, key long, dim int, vec_id long, copies long, vector binary, keys binary"
-        ),
-        "filed",
-    )
+    filed = staging.table(classes.mapInArrow(_file(hashes, tables), _FILED), "filed")
+    groups = ["bin", "low", "high"]
+    places = staging.table(_dealt(filed, staging).groupBy(*groups).applyInArrow(_meet, _PLACE), "places")
+    members = classes.join(places.select("vec_id").distinct(), "vec_id", "left_semi").select("vec_id", "copies", "embedding")
+    keyed = members.mapInArrow(
+        _key_lists(hashes, tables), f"vec_id long, copies long, embedding array<{kind}>, keys binary")
     found = staging.table(
-        _dealt(filed, staging).groupBy("bin", "low", "high").applyInArrow(_compare, "a long, b long, n long"), "found"
-    )
+        places.join(keyed, "vec_id").groupBy(*groups).applyInArrow(_compare, "a long, b long, n long"), "found")
     components = connected_components(found.select("a", "b"), staging)
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     joined = (
