@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regioncast.llm.encoding import encode
 
@@ -99,14 +100,21 @@ class CountTree:
         return changed, len(region)
 
 
-def count_edited(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """(doc_id, n_before, n_tokens, n_characters, n_encoded, leaf_characters, leaf_tokens) per document.
+def count_edited(docs: DataFrame, tokenizer_dir: str, with_text: bool = False) -> DataFrame:
+    """(doc_id, n_before, n_tokens, n_characters, n_encoded, leaf_characters, leaf_tokens) per document, and
+    ``with_text`` the edited text.
 
     ``docs`` needs doc_id, text and edits, an array of (start, end, text) that apply one after another,
     each to the text the one before left; other columns are ignored.  Positions are code points and are
     clipped to the text; a null edit, or one without positions, changes nothing, and null text is empty.
-    ``n_encoded`` counts the characters encoded again.  The leaves are what the next edits start from.
+    ``n_encoded`` counts the characters encoded again.
+
+    The two columns of leaves are what the next edits start from: where ``docs`` has them for its texts, only the
+    regions that edits touch are encoded.  Where they are missing, null or do not add up to the text's length, the
+    whole text is encoded first.
     """
+    columns = _COLUMNS + ["text"] * with_text
+    leaves = [c if c in docs.columns else F.lit(None).cast("array<int>").alias(c) for c in _COLUMNS[-2:]]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,20 +122,24 @@ def count_edited(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
                 rows = []
                 for row in batch.slice(at, 256).to_pylist():
                     text = row["text"] or ""
-                    tree = CountTree.of(text, tokenizer_dir)
+                    characters, tokens = row["leaf_characters"], row["leaf_tokens"]
+                    if characters and tokens and len(characters) == len(tokens) and sum(characters) == len(text):
+                        tree = CountTree(characters, tokens)
+                    else:
+                        tree = CountTree.of(text, tokenizer_dir)
                     before, encoded = tree.tokens[1], 0
                     for edit in row["edits"] or ():
                         if edit and edit["start"] is not None and edit["end"] is not None:
                             text, n = tree.edit(text, edit["start"], edit["end"], edit["text"] or "", tokenizer_dir)
                             encoded += n
-                    leaves = slice(tree.leaves, None)
-                    rows.append((row["doc_id"], before, tree.tokens[1], len(text), encoded, tree.characters[leaves], tree.tokens[leaves]))
-                types = [pa.int64()] * 5 + [pa.list_(pa.int32())] * 2
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=_COLUMNS)
-
-    return docs.select("doc_id", "text", "edits").mapInArrow(
-        count, ", ".join(f"{c} {'array<int>' if c.startswith('leaf') else 'long'}" for c in _COLUMNS)
-    )
+                    own = slice(tree.leaves, None)
+                    rows.append((row["doc_id"], before, tree.tokens[1], len(text), encoded, tree.characters[own], tree.tokens[own], text))
+                types = [pa.int64()] * 5 + [pa.list_(pa.int32())] * 2 + [pa.string()]
+                arrays = [pa.array(c, t) for c, t, _ in zip(zip(*rows), types, columns)]
+                yield pa.RecordBatch.from_arrays(arrays, names=columns)
+
+    kinds = dict.fromkeys(_COLUMNS[-2:], "array<int>") | {"text": "string"}
+    return docs.select("doc_id", "text", "edits", *leaves).mapInArrow(count, ", ".join(f"{c} {kinds.get(c, 'long')}" for c in columns))
 
 
 _COLUMNS = ["doc_id", "n_before", "n_tokens", "n_characters", "n_encoded", "leaf_characters", "leaf_tokens"]

@@ -90,6 +90,28 @@ def test_small_edits_of_long_texts_encode_little(spark, folder):
     assert count_edited(docs.limit(0), folder).count() == 0
 
 
+def test_later_edits_start_from_the_stored_leaves(spark, folder):
+    """Two runs of edits; a leaf with a forged count shows that the second does not encode untouched text."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["one", "two,", "three's", "字", "  four", "5"], k=k)) for k in (0, 3, 2000, 5000)]
+    edits = "array<struct<start:int,end:int,text:string>>"
+
+    def edited(tables):
+        rows = [(i, text, [(len(text) // 2, len(text) // 2 + 9, " new"), (0, 0, "a b ")], *leaves) for i, (text, *leaves) in enumerate(tables)]
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, edits {edits}, leaf_characters array<int>, leaf_tokens array<int>")
+        return count_edited(docs, folder, with_text=True).orderBy("doc_id").collect()
+
+    first = edited([(text, None, None) for text in texts])
+    second = edited([(r.text, r.leaf_characters, r.leaf_tokens) for r in first])
+    forged = edited([(r.text, r.leaf_characters, [*r.leaf_tokens[:2], r.leaf_tokens[2] + 1000, *r.leaf_tokens[3:]]) for r in first[2:]])
+    for before, after in zip(first, second):
+        assert after.text.startswith("a b a b ") and after.n_before == before.n_tokens
+        assert after.n_tokens == len(encode(folder, after.text)) and sum(after.leaf_characters) == len(after.text)
+    assert [r.n_tokens - 1000 for r in forged] == [r.n_tokens for r in second[2:]]
+    stale = edited([(texts[2], first[3].leaf_characters, first[3].leaf_tokens)])
+    assert stale[0].n_tokens == first[2].n_tokens
+
+
 def test_resampling_prefers_good_text_and_has_the_size_asked_for(spark):
     rng = random.Random(9)
     good, bad = [f"g{i}" for i in range(50)], [f"b{i}" for i in range(50)]
