@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from regioncast.functions.dates import calendar_feature_columns
 from regioncast.ml import pipelines as P
 from regioncast.ml import store as S
+from regioncast.ml.batch import fit_models
 from regioncast.ml.series import history_bounds, increment_series, region_series, scoring_calendar as calendar
 from regioncast.ml.split import train_test_split as add_split
+from regioncast.ml.store import region_key
 from regioncast.operators.aggregates import daily_totals
-from regioncast.settings import FEATURES
+from regioncast.settings import ALGORITHMS, FEATURES, LEVEL_COUNTRY, LEVEL_STATE
 from regioncast.sources.tables import observations
 from regioncast.storage import new_run_dir
 
@@ -256,14 +258,18 @@ def tree_forecast_horizon(
 # --- all three algorithms on one split ----------------------------------------------------------
 
 def algorithm_comparison(spark: SparkSession, data_dir: str, region: str | None = None, measure: str = "cases") -> DataFrame:
-    """(algorithm, train_rows, test_rows, rmse) of linear, forest and boosted fits on one split."""
+    """(algorithm, train_rows, test_rows, rmse) of linear, forest and boosted fits on one split.
+
+    The models are those of the model store, fitted beside each other in one grouped pass.
+    """
     prepared = prepare_series(spark, observations(spark, data_dir), "algorithm_comparison", region, measure)
-    models = P.fit_many([(prepared.labelled, a) for a in ("linear", "random_forest", "gbt")], P.fit)
-    rows = [
-        _holdout_row(prepared, m).select(F.lit(a).alias("algorithm"), "*")
-        for a, m in zip(("linear", "random_forest", "gbt"), models)
-    ]
-    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+    level, state = F.lit(LEVEL_COUNTRY if region is None else LEVEL_STATE), F.lit(region).cast("string")
+    series = prepared.labelled.select(
+        "date", "label", "split", level.alias("level"), state.alias("state"),
+        region_key(level, state).alias("region"), F.lit(measure).alias("measure"))
+    keys = series.select("region", "measure").distinct().withColumn("algorithm", F.explode(F.array(*map(F.lit, ALGORITHMS))))
+    fit_models(series, keys).select("algorithm", "train_rows", "test_rows", "rmse").write.parquet(f"{prepared.run_dir}/errors")
+    return spark.read.parquet(f"{prepared.run_dir}/errors")
 
 
 def model_roundtrip(
