@@ -153,8 +153,8 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Blank and duplicate rows are always deleted.  A null text is blank, and a null role is none of the known ones.
     Rows without a turn number come first; rows of one turn are taken by role, blank ones first, and then by a hash
-    of the text, exact repeats side by side.  A conversation of which nothing remains has no repaired rows.  Null conversation ids are
-    one conversation.  Other columns are left out.
+    of the text, exact repeats side by side.  A conversation of which nothing remains has no repaired rows.  Null
+    conversation ids are one conversation.  Other columns are left out.
     """
     staging = Staging(turns.sparkSession, "conversation-repair")
     turns = turns.select(
