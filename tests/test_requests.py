@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from regioncast.operators import range_sums as RS
 from regioncast.operators import regions as R
 from regioncast.operators import requests as Q
 from regioncast.plans import requests as RQ
@@ -63,3 +64,20 @@ def test_history_request_statuses(spark):
     assert got == {1: ("ok", dt.date(2021, 1, 1)), 2: ("bad_date", None), 3: ("bad_date", None),
                    4: ("reversed", dt.date(2021, 3, 1)), 5: ("unknown_region", dt.date(2021, 1, 1)),
                    6: ("bad_date", None)}
+
+
+def test_shared_ranges_are_answered_once_for_all(spark):
+    """Many requests for one range, ranges reaching past the data on both sides, and one without days."""
+    first, last = dt.date(2021, 3, 1), dt.date(2021, 3, 5)
+    daily = spark.createDataFrame(
+        [(dt.date(2021, 3, d), s, d * k, k, 1) for s, k in (("Aland", 1), ("Elm", 10)) for d in range(1, 6) if (s, d) != ("Elm", 1)],
+        "date date, state string, cases long, deaths long, rows long")
+    ranges = {i: (dt.date(2021, 3, 4), dt.date(2022, 1, 1 + i % 28)) for i in range(600)}
+    ranges |= {600: (dt.date(2020, 1, 1), dt.date(2021, 3, 1)), 601: (dt.date(2021, 4, 1), dt.date(2021, 5, 1)),
+               602: (dt.date(2020, 1, 1), dt.date(2020, 2, 1))}
+    requests = RS.clip_ranges(
+        spark.createDataFrame([(i, *r) for i, r in ranges.items()], "request_id long, start_date date, end_date date"), first, last)
+    totals = RS.range_totals(requests, RS.running_totals(daily, ["state"], last), [], ["state"])
+    assert totals.count() == 3  # two regions in the shared range, one in the other
+    got = {(r.request_id, r.state): (r.cases, r.deaths) for r in RS.hand_out(requests, totals, []).collect()}
+    assert got == {(i, s): (9 * k, 2 * k) for i in range(600) for s, k in (("Aland", 1), ("Elm", 10))} | {(600, "Aland"): (1, 1)}
