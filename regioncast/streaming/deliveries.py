@@ -1,6 +1,7 @@
 """Ingest delivery archives as they land, exactly once across restarts.
 
-Archives are read as a ``binaryFile`` stream, oldest modification time first.  Each micro-batch
+Archives are read as a ``binaryFile`` stream, or as rows of a table of archives that grows by Parquet
+files, oldest file first.  Each micro-batch
 is unpacked and checked by the same rules as the batch ingest and written as three per-batch
 folders (valid rows, quarantined lines, unreadable archives).  The offset log fixes the files of
 every batch, so a restart neither reprocesses a committed archive nor skips one, and an
@@ -19,6 +20,7 @@ from regioncast.streaming.sinks import write_batch
 
 # The fixed schema of Spark's ``binaryFile`` source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ARCHIVES_SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
 
 
 def relative_path(path, root: str):
@@ -44,12 +46,19 @@ def archive_stream(
     return files.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
-def ingest_delivery_stream(
-    spark: SparkSession, source_glob: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1,
-    relative_to: str | None = None,
-) -> dict[str, str]:
-    """Drain the archives matching ``source_glob``; returns the folders of the three output
-    tables.  With ``relative_to``, archive paths are recorded relative to that folder."""
+def archive_table_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Rows of a table of archives as a stream: the Parquet files under ``source``, oldest files first."""
+    return (
+        spark.readStream.schema(ARCHIVES_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", "false")
+        .parquet(source)
+    )
+
+
+def ingest_archives(archives: DataFrame, out_root: str, checkpoint: str) -> dict[str, str]:
+    """Drain a stream of archives (path, modified_at, content); returns the folders of the three
+    output tables."""
     tables = {name: f"{out_root}/{name}" for name in ("valid", "quarantine", "unreadable")}
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -63,14 +72,22 @@ def ingest_delivery_stream(
             unpacked.unpersist()
 
     query = (
-        archive_stream(spark, source_glob, max_files_per_trigger, relative_to).writeStream
-        .foreachBatch(land).option("checkpointLocation", checkpoint)
+        archives.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
     return tables
 
 
+def ingest_delivery_stream(
+    spark: SparkSession, source_glob: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1,
+    relative_to: str | None = None,
+) -> dict[str, str]:
+    """Drain the archives matching ``source_glob``; returns the folders of the three output
+    tables.  With ``relative_to``, archive paths are recorded relative to that folder."""
+    return ingest_archives(archive_stream(spark, source_glob, max_files_per_trigger, relative_to), out_root, checkpoint)
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All batch folders of a per-batch table, without the batch number."""
     return spark.read.parquet(root).drop("batch")
