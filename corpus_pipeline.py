@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) with the columns of the table ``documents`` and returns the
 documents it keeps with the same columns; the last one returns packed sequences.  Every stage's result is
 written as Parquet and read by the next one.
+
+A null text counts as empty: no filter rejects it, and it is packed as one separator.  Nulls in other columns
+and columns beyond those of ``documents`` stay as they are.  An empty table gives an empty result.  Ids must
+be unique.
 """
 
 from __future__ import annotations
