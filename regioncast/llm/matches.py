@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
+#: Matches are gathered in lists of this length, as adding to a list copies it.
+BLOCK = 256
 
 
 def spans(text: Column, pattern: str, kind: int, holds: str | None = None) -> Column:
@@ -24,16 +26,24 @@ def spans(text: Column, pattern: str, kind: int, holds: str | None = None) -> Co
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(found.alias("value"), F.split(text, pattern, -1).alias("before"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    start = F.struct(
+        F.lit(0).alias("at"), F.array().cast(SPAN).alias("block"), F.array().cast(f"array<{SPAN}>").alias("full")
+    )
 
     def add(state: Column, step: Column) -> Column:
         begin = state["at"] + F.length(step["before"])
         end = begin + F.length(step["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
+        span = F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value")))
+        ready = F.size(state["block"]) == BLOCK
+        return F.struct(
+            end.alias("at"),
+            F.when(ready, span).otherwise(F.concat(state["block"], span)).alias("block"),
+            F.when(ready, F.concat(state["full"], F.array(state["block"]))).otherwise(state["full"]).alias("full"),
+        )
+
+    every = lambda state: F.flatten(F.concat(state["full"], F.array(state["block"])))
     # the piece after the last match has no match of its own
-    placed = F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), start, add, lambda state: state["spans"])
+    placed = F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), start, add, every)
     matches = text.rlike(pattern) if holds is None else F.contains(text, F.lit(holds)) & text.rlike(pattern)
     return F.when(matches, placed).otherwise(F.array().cast(SPAN))
 

@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from regioncast.llm import personal_data, secret_scan, toxicity
+from regioncast.llm import matches, personal_data, secret_scan, toxicity
 
 RANDOM = "q7Zk2XvP9mLw4RtB8nYc3JhD6sGf1A"
 
@@ -53,6 +54,15 @@ def test_long_texts_and_empty_tables(spark, ratio):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_many_matches_in_one_text(spark):
+    """Positions stay right where matches fill several blocks, the last one exactly, partly or not at all."""
+    for n in (1, matches.BLOCK, matches.BLOCK + 1, 3 * matches.BLOCK, 1000):
+        text = "".join(f"{'é' * (i % 3)}ab{i} " for i in range(n))
+        row = spark.createDataFrame([(text,)], "text string").select(matches.spans(F.col("text"), "ab[0-9]+", 2).alias("s")).first()
+        expected = [(m.start(), m.end(), 2, m.group()) for m in re.finditer("ab[0-9]+", text)]
+        assert [tuple(s) for s in row.s] == expected and len(expected) == n
+
+
 def test_masked_text(spark, ratio):
     docs = spark.createDataFrame([(1, f"a password=abcdefgh b {RANDOM}")], "doc_id long, text string")
     rows = secret_scan.find_secrets(docs, ratio)
