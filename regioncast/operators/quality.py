@@ -32,7 +32,7 @@ def as_of(obs: DataFrame, moment: dt.datetime) -> DataFrame:
     return dedupe(obs.where(F.col("reported_at") <= F.lit(moment)))
 
 
-def _counted(obs: DataFrame) -> DataFrame:
+def latest_counts(obs: DataFrame) -> DataFrame:
     """Rows with county, state, cases and deaths, reduced to the latest report per key."""
     rows = drop_incomplete(obs, ["county", "state", "cases", "deaths"])
     return latest_per_key(rows, KEY, ("reported_at", "cases", "deaths"), keep=[*KEY, "cases", "deaths"])
@@ -41,7 +41,7 @@ def _counted(obs: DataFrame) -> DataFrame:
 def daily_new(obs: DataFrame) -> DataFrame:
     """(date, state, county, new_cases, new_deaths): differences of each county's running totals
     between consecutive reported days.  Gaps are not filled; negative values stay."""
-    kept = _counted(obs)
+    kept = latest_counts(obs)
     w = Window.partitionBy("state", "county").orderBy("date")
     out = kept.select(
         *KEY,

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regioncast.functions.dates import to_date_value
 from regioncast.operators import quality as Qy
-from regioncast.sources.tables import observations
+from regioncast.operators import repair as Rp
+from regioncast.sources.tables import observations, read_table
+from regioncast.storage import new_run_dir
 
 DEFAULT_AS_OF = dt.datetime(2021, 6, 30, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_AS_OF_DAY = "2022-05-13"
@@ -165,3 +167,61 @@ SELECT w.state, w.week_start, w.new_cases, w.new_deaths, p.new_cases AS previous
 FROM w JOIN t ON t.state = w.state AND t.week_start = w.week_start AND t.k = 1
 LEFT JOIN w p ON p.state = w.state AND p.week_start = w.week_start - 7
 """
+
+
+def recover_incomplete_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation with its region's spelling corrected and its gaps filled from the other rows, as far as
+    they leave no doubt.  The repaired table is written to the folder of the run and read back."""
+    table = f"{new_run_dir(spark, 'recover_incomplete_observations')}/observations"
+    Rp.recover_incomplete(observations(spark, data_dir), read_table(spark, data_dir, "aliases")).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+RECOVER_INCOMPLETE_OBSERVATIONS_SQL = """
+WITH n AS (SELECT DISTINCT state AS name FROM aliases WHERE level = 'state' AND state IS NOT NULL),
+o AS (SELECT *, ROW_NUMBER() OVER () AS id FROM observations),
+s AS (SELECT o.* REPLACE (CASE WHEN state IN (SELECT name FROM n) THEN state
+                               WHEN l.names = 1 THEN l.name ELSE state END AS state), o.state AS old_state
+      FROM o LEFT JOIN (SELECT lower(trim(name)) AS folded, COUNT(*) AS names, MIN(name) AS name FROM n GROUP BY folded) l
+      ON lower(trim(o.state)) = l.folded),
+d AS (SELECT DISTINCT area_code AS a, state AS s, county AS c FROM s
+      WHERE area_code IS NOT NULL AND state IS NOT NULL AND county IS NOT NULL),
+g AS (SELECT DISTINCT area_code, state, county FROM s
+      WHERE (area_code IS NULL AND state IS NOT NULL AND county IS NOT NULL)
+         OR (area_code IS NOT NULL AND (state IS NULL OR county IS NULL))),
+f AS (SELECT g.*, MIN(a) AS a, MIN(s) AS s, MIN(c) AS c FROM g JOIN d
+      ON (area_code IS NULL OR area_code = a) AND (state IS NULL OR state = s) AND (county IS NULL OR county = c)
+      GROUP BY ALL HAVING COUNT(*) = 1),
+r AS (SELECT s.date, COALESCE(s.county, f.c) AS county, COALESCE(s.state, f.s) AS state,
+             COALESCE(s.area_code, f.a) AS area_code, s.cases, s.deaths, s.reported_at,
+             s.county AS old_county, s.old_state, s.area_code AS old_code
+      FROM s LEFT JOIN f ON s.area_code IS NOT DISTINCT FROM f.area_code
+        AND s.state IS NOT DISTINCT FROM f.state AND s.county IS NOT DISTINCT FROM f.county)
+SELECT date, county, state, area_code, cases, deaths, reported_at,
+       CASE WHEN date IS NULL OR county IS NULL OR state IS NULL OR area_code IS NULL OR cases IS NULL
+              OR deaths IS NULL OR reported_at IS NULL THEN 'incomplete'
+            WHEN (county, state, area_code) IS DISTINCT FROM (old_county, old_state, old_code) THEN 'repaired'
+            ELSE 'complete' END AS status
+FROM r
+"""
+
+
+def repair_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases and deaths for every day of every county, without negative days after corrections or jumps after
+    missing days."""
+    return Rp.complete_daily_counts(observations(spark, data_dir))
+
+
+REPAIR_DAILY_COUNTS_SQL = f"""
+WITH k AS (SELECT state, county, date,
+                  MIN(cases) OVER later AS cases, MIN(deaths) OVER later AS deaths
+           FROM ({_COUNTED_SQL})
+           WINDOW later AS (PARTITION BY state, county ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+p AS (SELECT *, LAG(date) OVER w AS since, cases - COALESCE(LAG(cases) OVER w, 0) AS c,
+             deaths - COALESCE(LAG(deaths) OVER w, 0) AS d
+      FROM k WINDOW w AS (PARTITION BY state, county ORDER BY date)),
+e AS (SELECT *, UNNEST(range(CASE WHEN since IS NULL THEN 1 ELSE date - since END)) AS back FROM p)
+SELECT state, county, CAST(date - CAST(back AS INTEGER) AS DATE) AS date, back = 0 AS reported,
+       c / COALESCE(date - since, 1) AS new_cases, d / COALESCE(date - since, 1) AS new_deaths
+FROM e
+"""

@@ -12,7 +12,8 @@ from tests.conftest import assert_same_rows, duck_rows
 
 JOBS = ["dedupe_observations", "observations_as_of", "daily_new_from_cumulative",
         "latest_cumulative_by_state", "observation_quality_report", "county_day_gaps",
-        "state_new_cases_range", "national_new_cases_average", "weekly_situation_report"]
+        "state_new_cases_range", "national_new_cases_average", "weekly_situation_report",
+        "recover_incomplete_observations", "repair_daily_counts"]
 
 
 @pytest.mark.parametrize("name", JOBS)
