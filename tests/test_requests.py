@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
+from regioncast.operators import late_sums as LS
 from regioncast.operators import range_sums as RS
 from regioncast.operators import regions as R
 from regioncast.operators import requests as Q
@@ -13,7 +15,8 @@ from regioncast.plans import requests as RQ
 from tests.conftest import assert_same_rows, duck_rows
 
 JOBS = ["validate_aliases", "resolve_region_names", "resolve_request_regions", "validate_forecast_requests",
-        "distinct_model_keys", "validate_history_requests", "serve_history_requests"]
+        "distinct_model_keys", "validate_history_requests", "serve_history_requests",
+        "recheck_history_answers"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -81,3 +84,22 @@ def test_shared_ranges_are_answered_once_for_all(spark):
     assert totals.count() == 3  # two regions in the shared range, one in the other
     got = {(r.request_id, r.state): (r.cases, r.deaths) for r in RS.hand_out(requests, totals, []).collect()}
     assert got == {(i, s): (9 * k, 2 * k) for i in range(600) for s, k in (("Aland", 1), ("Elm", 10))} | {(600, "Aland"): (1, 1)}
+
+
+def test_late_sums_equal_a_plain_count(spark):
+    """Random rows and requests, many arriving in the same hour or at the very moment of a request."""
+    draw = random.Random(5)
+    first, moment = dt.date(2021, 1, 1), lambda: dt.datetime(2021, 3, 1) + dt.timedelta(minutes=15 * draw.randrange(30))
+    day = lambda: first + dt.timedelta(days=draw.randrange(37))
+    rows = [(draw.choice("ab"), day(), moment(), draw.randrange(9), 1) for _ in range(300)]
+    requests = [(i, draw.choice("ab"), *sorted((day(), day() + dt.timedelta(days=draw.choice([0, 0, 400])))), moment()) for i in range(120)]
+    expected = {}
+    for i, region, start, end, at in requests:
+        late = [r for r in rows if r[0] == region and start <= r[1] <= end and r[2] > at]
+        if late:
+            expected[i] = (sum(r[3] for r in late), len(late), len(late))
+    found = LS.sums_after(
+        spark.createDataFrame(rows, "region string, date date, reported_at timestamp, cases long, deaths long"),
+        spark.createDataFrame(requests, "request_id long, region string, start_date date, end_date date, requested_at timestamp"),
+        first, first + dt.timedelta(days=36))
+    assert {r.request_id: (r.cases, r.deaths, r.rows) for r in found.collect()} == expected
