@@ -29,9 +29,10 @@ STATE_SCHEMA = "days array<bigint>, reported array<bigint>, cases array<bigint>,
 REPORT = ["day", "reported", "cases", "deaths"]
 
 
-def latest_reports(reports: pd.DataFrame) -> pd.DataFrame:
+def latest_reports(reports: np.ndarray) -> np.ndarray:
     """The last report of each day: the latest arrival, then more cases, then more deaths."""
-    return reports.sort_values(REPORT).drop_duplicates("day", keep="last")
+    reports = reports[np.lexsort(reports.T[::-1])]
+    return reports[np.append(reports[1:, 0] != reports[:-1, 0], True)] if len(reports) else reports
 
 
 def find_alerts(day: np.ndarray, cases: np.ndarray, least: int, rise: float) -> dict[int, tuple[int, int]]:
@@ -49,19 +50,20 @@ def find_alerts(day: np.ndarray, cases: np.ndarray, least: int, rise: float) ->
 def alert_changes(reports: DataFrame, least: int, rise: float) -> DataFrame:
     """The alerts that each batch of the stream ``reports`` adds, changes or withdraws."""
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame(dict(zip(REPORT, state.get)) if state.exists else {c: [] for c in REPORT}, dtype="int64")
+        held = np.array(state.get, dtype=np.int64).T if state.exists else np.empty((0, len(REPORT)), np.int64)
         kept = held
         for batch in batches:  # a county's rows come in pieces, each reduced to one row a day
-            kept = latest_reports(pd.concat([kept, batch[REPORT]]))
-        state.update(tuple(kept[c].tolist() for c in REPORT))
-        old, new = (find_alerts(r["day"].to_numpy(), r["cases"].to_numpy(), least, rise) for r in (held, kept))
+            kept = latest_reports(np.vstack([kept, batch[REPORT].to_numpy(np.int64)]))
+        state.update(tuple(kept.T.tolist()))
+        old, new = (find_alerts(r[:, 0], r[:, REPORT.index("cases")], least, rise) for r in (held, kept))
         changed = sorted(d for d in old.keys() | new.keys() if old.get(d) != new.get(d))
-        values = [new.get(d, (None, None)) for d in changed]
-        yield pd.DataFrame({
-            "state": key[0], "county": key[1], "date": pd.to_datetime(pd.Series(changed, dtype="int64"), unit="D").dt.date,
-            "week_cases": pd.array([v[0] for v in values], dtype="Int64"),
-            "previous_cases": pd.array([v[1] for v in values], dtype="Int64"),
-        })
+        if changed:
+            values = [new.get(d, (None, None)) for d in changed]
+            yield pd.DataFrame({
+                "state": key[0], "county": key[1], "date": pd.to_datetime(pd.Series(changed), unit="D").dt.date,
+                "week_cases": pd.array([v[0] for v in values], dtype="Int64"),
+                "previous_cases": pd.array([v[1] for v in values], dtype="Int64"),
+            })
 
     rows = drop_incomplete(reports, ["date", "county", "state", "cases", "deaths"]).select(
         "state", "county", F.unix_date("date").cast("long").alias("day"),
