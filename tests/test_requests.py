@@ -86,6 +86,23 @@ def test_shared_ranges_are_answered_once_for_all(spark):
     assert got == {(i, s): (9 * k, 2 * k) for i in range(600) for s, k in (("Aland", 1), ("Elm", 10))} | {(600, "Aland"): (1, 1)}
 
 
+def test_range_totals_are_taken_without_shuffling_them(spark):
+    """Each request meets the groups of its own region; rows of a request and group are made after the last shuffle."""
+    first, last = dt.date(2021, 3, 1), dt.date(2021, 3, 5)
+    daily = spark.createDataFrame(
+        [(dt.date(2021, 3, d), s, f"{s} {k}", d * k, k, 1) for s in ("Aland", "Elm") for k in (1, 2, 3) for d in range(k, 6)],
+        "date date, state string, county string, cases long, deaths long, rows long")
+    ranges = [(1, "Aland", dt.date(2021, 3, 2), dt.date(2022, 1, 1)), (2, "Elm", dt.date(2020, 1, 1), dt.date(2021, 3, 2)),
+              (3, "Elm", dt.date(2021, 4, 1), dt.date(2021, 5, 1)), (4, "Oak", dt.date(2021, 3, 1), dt.date(2021, 3, 5))]
+    requests = RS.clip_ranges(spark.createDataFrame(ranges, "request_id long, state string, start_date date, end_date date"), first, last)
+    running = RS.running_totals(daily, ["state", "county"], last)
+    totals = RS.totals_by_request(requests, running, ["state"], ["county"])
+    assert {tuple(r) for r in totals.collect()} == {
+        (1, "Aland 1", 14, 4), (1, "Aland 2", 28, 8), (1, "Aland 3", 36, 9), (2, "Elm 1", 3, 2), (2, "Elm 2", 4, 2)}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_late_sums_equal_a_plain_count(spark):
     """Random rows and requests, many arriving in the same hour or at the very moment of a request."""
     draw = random.Random(5)
