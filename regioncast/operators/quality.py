@@ -69,11 +69,12 @@ def latest_cumulative(obs: DataFrame, day: dt.date) -> DataFrame:
 def quality_report(obs: DataFrame) -> DataFrame:
     """Defect counts per state value (null state is its own row).
 
-    The table is first collapsed to distinct rows with their copy counts (one aggregate; copies
-    are counted map-side), and every figure is derived from that.
+    The table is shuffled once, by day and county.  There its rows are collapsed to distinct ones with their copy
+    counts, those to the figures of each key, and these are added up per state.
     """
     cols = list(OBSERVATION_COLUMNS)
-    copies = obs.groupBy(*cols).agg(F.count("*").alias("n"))
+    parts = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = obs.select(*cols).repartition(parts, *KEY).groupBy(*cols).agg(F.count("*").alias("n"))
     n = F.col("n")
     late = F.col("reported_at") >= utc_midnight("date", LATE_AFTER_DAYS)
     any_null = F.lit(False)
@@ -81,35 +82,23 @@ def quality_report(obs: DataFrame) -> DataFrame:
         any_null = any_null | F.col(c).isNull()
 
     def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(0)).cast("long")
-
-    per_state = copies.groupBy("state").agg(
-        F.sum(n).cast("long").alias("rows"),
-        rows_where(F.col("county").isNull()).alias("null_county"),
-        rows_where(F.col("area_code").isNull()).alias("null_area_code"),
-        rows_where(F.col("cases").isNull()).alias("null_cases"),
-        rows_where(F.col("deaths").isNull()).alias("null_deaths"),
-        rows_where(any_null).alias("incomplete"),
-        F.sum(n - 1).cast("long").alias("repeat_rows"),
-        rows_where(late).alias("late_rows"),
-    )
-    # Two or more distinct (cases, deaths) pairs, nulls as values, exactly when the least and
-    # greatest pair differ: min/max aggregate map-side, unlike a distinct count.
+        return F.sum(F.when(cond, n).otherwise(0))
+
+    # Two or more distinct (cases, deaths) pairs, nulls as values, exactly when the least and greatest pair differ.
     pair = F.struct("cases", "deaths")
-    conflicts = (
-        obs.where(F.col("county").isNotNull())
-        .groupBy("state", "date", "county")
-        .agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .groupBy("state")
-        .agg(F.count("*").cast("long").alias("conflict_keys"))
-        .withColumnRenamed("state", "_state")
-    )
-    joined = per_state.join(conflicts, per_state["state"].eqNullSafe(conflicts["_state"]), "left")
-    return joined.select(
-        "state", "rows", "null_county", "null_area_code", "null_cases", "null_deaths", "incomplete",
-        "repeat_rows", F.coalesce("conflict_keys", F.lit(0).cast("long")).alias("conflict_keys"), "late_rows",
-    )
+    figures = {
+        "rows": F.sum(n),
+        "null_county": rows_where(F.col("county").isNull()),
+        "null_area_code": rows_where(F.col("area_code").isNull()),
+        "null_cases": rows_where(F.col("cases").isNull()),
+        "null_deaths": rows_where(F.col("deaths").isNull()),
+        "incomplete": rows_where(any_null),
+        "repeat_rows": F.sum(n - 1),
+        "conflict_keys": (F.col("county").isNotNull() & ~F.min(pair).eqNullSafe(F.max(pair))).cast("long"),
+        "late_rows": rows_where(late),
+    }
+    keys = copies.groupBy(*KEY).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return keys.groupBy("state").agg(*[F.sum(name).cast("long").alias(name) for name in figures])
 
 
 def day_gaps(obs: DataFrame) -> DataFrame:

@@ -43,3 +43,8 @@ def test_increments_of_a_county(spark):
     obs = spark.createDataFrame(rows, "date date, county string, state string, area_code string, cases long, deaths long, reported_at timestamp")
     got = [(r.date.day, r.new_cases, r.new_deaths) for r in Qy.daily_new(obs).orderBy("date").collect()]
     assert got == [(1, 5, 0), (2, 4, 1), (5, -3, -1)]
+
+
+def test_the_quality_report_shuffles_the_table_once(spark, sf_odd):
+    plan = Qy.quality_report(spark.read.parquet(f"{sf_odd}/observations.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and plan.count("Scan parquet") == 1  # the rows, and the sums of each state
