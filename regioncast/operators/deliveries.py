@@ -99,6 +99,8 @@ def delivery_dates(checked: DataFrame) -> DataFrame:
 # --- merging into the observation table --------------------------------------------------------
 
 MERGE_KEY = ("date", "state", "county")
+#: Parts into which a month's keys are dealt while they are merged.
+MONTH_SLOTS = 32
 
 
 def merge_candidates(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -140,6 +142,18 @@ def newest_candidates(candidates: DataFrame) -> DataFrame:
     return latest_per_key(candidates, MERGE_KEY, _WINNER_ORDER)
 
 
+def newest_candidates_by_month(candidates: DataFrame) -> DataFrame:
+    """As :func:`newest_candidates`, for candidates with the ``month`` of their date.
+
+    One shuffle brings both the rows of a key and few months to each task, so the winners can be written by month as
+    they are.  A month is dealt to ``MONTH_SLOTS`` parts by region and county.
+    """
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64("state", "county"), F.lit(MONTH_SLOTS)).alias("_slot")
+    dealt = candidates.select("*", slot).repartition(tasks, "month", "_slot")
+    return latest_per_key(dealt, ("month", "_slot", *MERGE_KEY), _WINNER_ORDER).select(*candidates.columns)
+
+
 def merged_rows(winners: DataFrame) -> DataFrame:
     """Winning candidates as rows of the merged table."""
     return winners.select(

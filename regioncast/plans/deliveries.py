@@ -102,8 +102,7 @@ def merge_deliveries(obs: DataFrame, valid: DataFrame, table_root: str) -> DataF
         touched = [r.month for r in valid.select(month).distinct().collect()]
         held = table.where(F.col("month").isin(touched)).drop("month")
         candidates = held.unionByName(D.merge_candidates(obs.limit(0), valid))
-    winners = D.newest_candidates(candidates)
-    commit_parts(winners.select("*", month), table_root, "month")
+    commit_parts(D.newest_candidates_by_month(candidates.select("*", month)), table_root, "month", gathered=True)
     return D.merged_rows(read_parts(spark, table_root, "month", MERGED_SCHEMA))
 
 
