@@ -15,6 +15,8 @@ from regioncast.settings import OBSERVATIONS_SCHEMA
 from regioncast.sources.sql import register_view
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Rows of an exported file.  Quoted fields may hold line ends, so a file is read by one task.
+ROWS_PER_FILE = 1_000_000
 
 
 def csv_options(time_zone: str | None = None) -> dict[str, str]:
@@ -37,7 +39,7 @@ def csv_options(time_zone: str | None = None) -> dict[str, str]:
 
 def write_observations_csv(df: DataFrame, path: str, time_zone: str | None = None) -> None:
     """Export observations as CSV files with a header under ``path``."""
-    df.write.mode("overwrite").options(**csv_options(time_zone)).csv(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**csv_options(time_zone)).csv(path)
 
 
 def read_observations_csv(spark: SparkSession, path: str, time_zone: str | None = None) -> DataFrame:

@@ -67,3 +67,12 @@ def test_versioned_commits(spark):
     assert latest_version(spark, root) == 1 and read_committed(spark, root).count() == 5
     spark.range(9).write.parquet(f"{root}/version=2")  # written but never committed
     assert read_committed(spark, root).count() == 5
+
+
+def test_exported_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_FILE", 10)
+    day = dt.date(2021, 3, 1)
+    rows = [(day, f"Oak\n{i}", "Aland", "01", i, 1, dt.datetime(2021, 3, 2)) for i in range(35)]
+    C.write_observations_csv(spark.createDataFrame(rows, OBSERVATIONS_SCHEMA).coalesce(1), f"{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert C.read_observations_csv(spark, f"{tmp_path}/csv").count() == 35
