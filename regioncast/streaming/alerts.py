@@ -1,7 +1,8 @@
 """Alerts for counties whose weekly new cases rise sharply, kept right as late and corrected counts arrive.
 
-The stream keeps each county's latest report of every day as state, which the calendar bounds.  A batch computes the
-alerts of the counties it touches anew and passes on only those that it adds, changes or withdraws.
+The stream keeps each county's latest report of every day as state, which the calendar bounds.  Counties are dealt to a
+fixed number of groups, each with one packed state, so a batch handles many counties at a time.  It computes the
+alerts of the groups it touches anew and passes on only those that it adds, changes or withdraws.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,51 +26,95 @@ KEY = ["state", "county", "date"]
 #: ``week_cases`` is null for an alert that was withdrawn; ``month`` counts months from year 0.
 ALERTS_SCHEMA = "state string, county string, date date, week_cases bigint, previous_cases bigint, month int"
 CHANGES_SCHEMA = "state string, county string, date date, week_cases bigint, previous_cases bigint"
-#: Days since 1970, arrival in microseconds, cases and deaths of each kept report, by day.
-STATE_SCHEMA = "days array<bigint>, reported array<bigint>, cases array<bigint>, deaths array<bigint>"
-REPORT = ["day", "reported", "cases", "deaths"]
+#: Groups that the counties are dealt to.  A checkpoint holds for one number of them.
+GROUPS = 2048
+#: The counties of a group, by number, and its packed reports.
+STATE_SCHEMA = "states array<string>, counties array<string>, size bigint, reports binary"
+#: A report: its county's number, days since 1970, arrival in microseconds, and cases.
+REPORT = ["place", "day", "reported", "cases"]
 
 
 def latest_reports(reports: np.ndarray) -> np.ndarray:
-    """The last report of each day: the latest arrival, then more cases, then more deaths."""
-    reports = reports[np.lexsort(reports.T[::-1])]
-    return reports[np.append(reports[1:, 0] != reports[:-1, 0], True)] if len(reports) else reports
+    """The last report (see ``REPORT``) of each county and day: the latest arrival, then more cases."""
+    place, day, reported, cases = reports
+    reports = reports[:, np.lexsort((cases, reported, day, place))]
+    last = np.ones(reports.shape[1], dtype=bool)
+    last[:-1] = (reports[:2, 1:] != reports[:2, :-1]).any(axis=0)
+    return reports[:, last]
 
 
-def find_alerts(day: np.ndarray, cases: np.ndarray, least: int, rise: float) -> dict[int, tuple[int, int]]:
-    """{day: (week_cases, previous_cases)} of the sharp rises among a county's running totals, sorted by day.
+def pack_reports(reports: np.ndarray) -> bytes:
+    """Sorted reports in few bytes: neighbours differ little."""
+    return pa.compress(np.diff(reports, axis=1, prepend=0).tobytes(), codec="zstd", asbytes=True)
 
-    The total of a day without a report is that of the last report before it.  Days without a report at
+
+def unpack_reports(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` reports that :func:`pack_reports` was given."""
+    steps = pa.decompress(bytes(packed), decompressed_size=8 * len(REPORT) * size, codec="zstd", asbytes=True)
+    return np.frombuffer(steps, dtype=np.int64).reshape(len(REPORT), size).cumsum(axis=1)
+
+
+def find_alerts(reports: np.ndarray, least: int, rise: float) -> np.ndarray:
+    """(place, day, week_cases, previous_cases) of the sharp rises among sorted reports of running totals.
+
+    The total of a day without a report is that of the county's last report before it.  Days without a report at
     least 14 days earlier cannot be judged and give none.
     """
-    week, fortnight = (np.searchsorted(day, day - back, side="right") - 1 for back in (7, 14))
+    place, day, _, cases = reports
+    when = (place << 32) + day
+    week, fortnight = (np.searchsorted(when, when - back, side="right") - 1 for back in (7, 14))
     new, before = cases - cases[week], cases[week] - cases[fortnight]
-    sharp = (fortnight >= 0) & (new >= least) & (new >= rise * before)
-    return {int(d): (int(n), int(b)) for d, n, b in zip(day[sharp], new[sharp], before[sharp])}
+    judged = (fortnight >= 0) & (place[fortnight] == place)
+    sharp = judged & (new >= least) & (new >= rise * before)
+    return np.stack([place, day, new, before])[:, sharp]
+
+
+def changed_alerts(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The alerts of ``new`` that ``old`` has not or has with other counts, and those of ``old`` that are withdrawn."""
+    before, now = ((alerts[0] << 32) + alerts[1] for alerts in (old, new))
+    same = np.isin(now, before)
+    same[same] = (new[:, same] == old[:, np.searchsorted(before, now[same])]).all(axis=0)
+    return new[:, ~same], old[:, ~np.isin(before, now)]
+
+
+def number_places(batch: pd.DataFrame, places: dict[tuple[str, str], int]) -> np.ndarray:
+    """The number of each row's county in ``places``, which takes up new ones."""
+    (state, states), (county, counties) = (pd.factorize(batch[c]) for c in ("state", "county"))
+    pairs, at = np.unique(state * len(counties) + county, return_inverse=True)
+    found = [(states[i], counties[j]) for i, j in zip(*np.divmod(pairs, len(counties)))]
+    return np.array([places.setdefault(place, len(places)) for place in found], dtype=np.int64)[at]
 
 
 def alert_changes(reports: DataFrame, least: int, rise: float) -> DataFrame:
     """The alerts that each batch of the stream ``reports`` adds, changes or withdraws."""
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = np.array(state.get, dtype=np.int64).T if state.exists else np.empty((0, len(REPORT)), np.int64)
-        kept = held
-        for batch in batches:  # a county's rows come in pieces, each reduced to one row a day
-            kept = latest_reports(np.vstack([kept, batch[REPORT].to_numpy(np.int64)]))
-        state.update(tuple(kept.T.tolist()))
-        old, new = (find_alerts(r[:, 0], r[:, REPORT.index("cases")], least, rise) for r in (held, kept))
-        changed = sorted(d for d in old.keys() | new.keys() if old.get(d) != new.get(d))
-        if changed:
-            values = [new.get(d, (None, None)) for d in changed]
+        held, places = np.empty((len(REPORT), 0), np.int64), {}
+        if state.exists:
+            states, counties, size, packed = state.get
+            held, places = unpack_reports(packed, size), {place: i for i, place in enumerate(zip(states, counties))}
+        arrived = held[:, :0]
+        for batch in batches:  # a group's rows come in pieces, each reduced to one row a county and day
+            if len(batch):
+                rows = np.vstack([number_places(batch, places), *(batch[c].to_numpy(np.int64) for c in REPORT[1:])])
+                arrived = latest_reports(np.hstack([arrived, rows]))
+        kept = latest_reports(np.hstack([held, arrived]))
+        state.update((*map(list, zip(*places)), kept.shape[1], pack_reports(kept)))
+        added, gone = changed_alerts(*(find_alerts(r, least, rise) for r in (held, kept)))
+        place, day, new, before = np.hstack([added, gone])
+        if len(place):
+            names, withdrawn = list(places), np.arange(len(place)) >= added.shape[1]
             yield pd.DataFrame({
-                "state": key[0], "county": key[1], "date": pd.to_datetime(pd.Series(changed), unit="D").dt.date,
-                "week_cases": pd.array([v[0] for v in values], dtype="Int64"),
-                "previous_cases": pd.array([v[1] for v in values], dtype="Int64"),
+                "state": [names[p][0] for p in place], "county": [names[p][1] for p in place],
+                "date": pd.to_datetime(day, unit="D").date,
+                "week_cases": pd.arrays.IntegerArray(new, withdrawn),
+                "previous_cases": pd.arrays.IntegerArray(before, withdrawn),
             })
 
     rows = drop_incomplete(reports, ["date", "county", "state", "cases", "deaths"]).select(
+        F.pmod(F.xxhash64("state", "county"), F.lit(GROUPS)).alias("group"),
         "state", "county", F.unix_date("date").cast("long").alias("day"),
-        F.coalesce(F.unix_micros("reported_at"), F.lit(-(1 << 63))).alias("reported"), "cases", "deaths")
-    return rows.groupBy("state", "county").applyInPandasWithState(
+        F.coalesce(F.unix_micros("reported_at"), F.lit(-(1 << 63))).alias("reported"), "cases")
+    return rows.groupBy("group").applyInPandasWithState(
         follow, CHANGES_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
