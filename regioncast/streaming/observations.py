@@ -47,13 +47,10 @@ def ingest_observations(
     """Append complete rows to ``target`` and incomplete ones to ``rejects``; drain and stop."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ok = _complete(batch)
-            write_batch(batch.where(ok), target, batch_id)
-            write_batch(batch.where(~ok), rejects, batch_id)
-        finally:
-            batch.unpersist()
+        # The files are read twice, which costs less than to hold the batch.
+        ok = _complete(batch)
+        write_batch(batch.where(ok), target, batch_id)
+        write_batch(batch.where(~ok), rejects, batch_id)
 
     query = (
         observation_stream(spark, source, max_files_per_trigger).writeStream
