@@ -11,6 +11,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from regioncast.streaming.sinks import write_batch
 
 LATE_CUTOFF_DAYS = 15
 
+#: Partitions of sums per day: the calendar bounds them, so they stay small however many rows are summed.
+SUM_PARTITIONS = 8
+
 
 def observation_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Observation Parquet files under ``source`` as a stream, oldest files first."""
@@ -33,6 +39,22 @@ def observation_stream(spark: SparkSession, source: str, max_files_per_trigger:
     )
 
 
+@contextmanager
+def sum_partitions(spark: SparkSession, most: int = SUM_PARTITIONS) -> Iterator[None]:
+    """Streams started inside shuffle to at most ``most`` partitions, in every batch.
+
+    Each task of each batch reports to the driver, so the session's number, which is set for large tables, would send
+    it far more than the sums themselves.  A stream copies the session's settings when it starts.
+    """
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def _complete(df: DataFrame):
     cond = F.lit(True)
     for c in df.columns:
@@ -73,12 +95,13 @@ def national_daily_totals(
         .groupBy("date")
         .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES])
     )
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: merge_version(df, result_root, ["date"], batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    with sum_partitions(spark):
+        query = (
+            totals.writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: merge_version(df, result_root, ["date"], batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start()
+        )
     query.awaitTermination()
     return read_committed(spark, result_root)
 
@@ -99,12 +122,13 @@ def state_daily_late_cutoff(
         "cutoff", utc_midnight("date", cutoff_days)
     )
     counted = rows.where(F.col("reported_at") < F.col("cutoff"))
-    main = (
-        counted.select("state", "date", *MEASURES).writeStream
-        .foreachBatch(lambda df, batch_id: add_version(df, result_root, ["state", "date"], MEASURES, batch_id))
-        .option("checkpointLocation", f"{checkpoint}/totals")
-        .trigger(availableNow=True).start()
-    )
+    with sum_partitions(spark):
+        main = (
+            counted.select("state", "date", *MEASURES).writeStream
+            .foreachBatch(lambda df, batch_id: add_version(df, result_root, ["state", "date"], MEASURES, batch_id))
+            .option("checkpointLocation", f"{checkpoint}/totals")
+            .trigger(availableNow=True).start()
+        )
     late = (
         rows.where(F.col("reported_at") >= F.col("cutoff")).drop("cutoff").writeStream
         .foreachBatch(lambda df, batch_id: write_batch(df, too_late, batch_id))
