@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from regioncast.operators import deliveries as D
 from regioncast.sources.archives import unpack_archives
 from regioncast.sources.tables import observations, read_table, table_path
-from regioncast.storage import commit_parts, new_run_dir, read_beside, read_parts, shared_dir
+from regioncast.storage import commit_parts, new_run_dir, read_beside, read_parts, shared_dir, write_parts
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,8 @@ def merge_deliveries(obs: DataFrame, valid: DataFrame, table_root: str) -> DataF
         touched = [r.month for r in valid.select(month).distinct().collect()]
         held = table.where(F.col("month").isin(touched)).drop("month")
         candidates = held.unionByName(D.merge_candidates(obs.limit(0), valid))
-    commit_parts(D.newest_candidates_by_month(candidates.select("*", month)), table_root, "month", gathered=True)
+    winners = D.newest_candidates_by_month(candidates.select("*", month))
+    commit_parts(write_parts(winners, table_root, "month", gathered=True), table_root, "month")
     return D.merged_rows(read_parts(spark, table_root, "month", MERGED_SCHEMA))
 
 
@@ -138,22 +139,22 @@ def refresh_reports(obs: DataFrame, archives: DataFrame, root: str, run_dir: str
     spark = obs.sparkSession
     month = (F.year("date") * 100 + F.month("date")).alias("month")
 
-    def commit(winners: DataFrame, beside: dict[str, DataFrame]) -> None:
-        winners = winners.persist()
-        report = D.daily_report(winners).select("*", month)
-        commit_parts(winners.select("*", month), root, "month", beside | {"report": report})
-        winners.unpersist()
+    def commit(candidates: DataFrame, beside: dict[str, DataFrame]) -> None:
+        winners = D.newest_candidates_by_month(candidates.select("*", month))
+        written = write_parts(winners, root, "month", gathered=True)
+        report = D.daily_report(written).select("*", month)
+        commit_parts(written, root, "month", beside | {"report": report})
 
     log = {"applied": spark.createDataFrame([], APPLIED_SCHEMA), "changes": spark.createDataFrame([], D.CHANGES_SCHEMA)}
     if read_parts(spark, root, "month", MERGED_SCHEMA) is None:
-        commit(D.newest_candidates(D.observed_candidates(obs)), log)
+        commit(D.observed_candidates(obs), log)
     applied = read_beside(spark, root, "applied", APPLIED_SCHEMA)
     valid = ingest(spark, archives.join(applied, ["path", "modified_at"], "left_anti"), run_dir)["valid"]
     touched = [r.month for r in valid.select(month).distinct().collect()]
     if touched:
         held = read_parts(spark, root, "month", MERGED_SCHEMA).where(F.col("month").isin(touched)).drop("month")
-        winners = D.newest_candidates(held.unionByName(D.delivered_candidates(valid)))
-        commit(winners, {"applied": valid.select("path", "modified_at").distinct(), "changes": D.report_changes(held, valid)})
+        candidates = held.unionByName(D.delivered_candidates(valid))
+        commit(candidates, {"applied": valid.select("path", "modified_at").distinct(), "changes": D.report_changes(held, valid)})
     return read_beside(spark, root, "changes", D.CHANGES_SCHEMA)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from regioncast.operators.cleaning import drop_incomplete
-from regioncast.storage import commit_parts, read_parts
+from regioncast.storage import commit_parts, read_parts, write_parts
 from regioncast.streaming.observations import observation_stream
 
 KEY = ["state", "county", "date"]
@@ -132,7 +132,7 @@ def _apply(changes: DataFrame, root: str) -> None:
         alerts, held = changes, read_parts(spark, root, "month", ALERTS_SCHEMA)
         if held is not None:
             alerts = held.where(F.col("month").isin(months)).join(changes, KEY, "left_anti").unionByName(changes)
-        commit_parts(alerts, root, "month")
+        commit_parts(write_parts(alerts, root, "month"), root, "month")
     finally:
         changes.unpersist()
 
