delivery_revisions: shuffle only the observations of delivered days

Symptom: The job shuffled 3.7 times as much as it read, almost all of it observations that no delivery touches.
Evidence: Over 8 million observations and 13 archives, 351 of 406 MB shuffled came from the stage that reduces all observations to the latest per key.
Fix: Observations are first semi-joined with the distinct delivered days, a table the calendar bounds, and only the compared columns are carried along.
Effect: at 1 GB of input CPU 991 -> 595 s, shuffle 4.69 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.35 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 4102 -> 2115 s, shuffle 28.13 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 7.74 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 967 -> 478 s, shuffle 4.63 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.34 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -170,10 +170,15 @@ def merged_as_observations(merged: DataFrame) -> DataFrame:
 
 
 def revisions(observations: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Keys held in both inputs where the latest delivery changes cases or deaths."""
-    cands = merge_candidates(observations, deliveries)
-    old = latest_per_key(cands.where("from_delivery = 0"), MERGE_KEY, _WINNER_ORDER)
-    new = latest_per_key(cands.where("from_delivery = 1"), MERGE_KEY, _WINNER_ORDER)
+    """Keys held in both inputs where the latest delivery changes cases or deaths.
+
+    Observations of days that no delivery has are dropped before the shuffle.  The delivered days are broadcast: the
+    calendar bounds them, however large the tables are.
+    """
+    days = F.broadcast(deliveries.select("date").distinct())
+    cands = merge_candidates(observations.join(days, "date", "left_semi"), deliveries)
+    old = latest_per_key(cands.where("from_delivery = 0"), MERGE_KEY, _WINNER_ORDER, keep=("cases", "deaths"))
+    new = latest_per_key(cands.where("from_delivery = 1"), MERGE_KEY, _WINNER_ORDER, keep=("cases", "deaths", "path"))
     joined = old.select(*MERGE_KEY, F.col("cases").alias("old_cases"), F.col("deaths").alias("old_deaths")).join(
         new.select(*MERGE_KEY, F.col("cases").alias("new_cases"), F.col("deaths").alias("new_deaths"), "path"),
         list(MERGE_KEY),
